@@ -24,7 +24,7 @@ from eventfeed.functions.params import MISSING
 LENIENT_TIME_PREFIX = r"^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
 
 #: Integer text accepted as epoch seconds by the feed analytics.
-EPOCH_TEXT = r"^-?[0-9]{1,18}$"
+EPOCH_TEXT = r"^-?[0-9]{1,18}\z"
 
 _SECONDS_PER_DAY = 86400
 
