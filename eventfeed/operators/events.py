@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from eventfeed.functions import messages as M
 from eventfeed.functions.params import MISSING, lookup, nested_lookup, param_entries
 from eventfeed.functions.times import epoch_text
-from eventfeed.operators.parsing import id_columns, request_bodies, with_params, _param_lookups
+from eventfeed.operators.parsing import id_columns, request_bodies, with_params, param_lookups
 
 FEED_COLUMNS = ("uuid", "user_id", "post_id", "click_or_apply", "time")
 APP_EVENT_COLUMNS = ("uuid", "user_id", "time", "page", "post_id", "atype")
@@ -41,7 +41,7 @@ def app_events(msgs: DataFrame, tz: str = "UTC") -> DataFrame:
     """
     bodies = request_bodies(msgs)
     ids = id_columns(bodies, "request_body")
-    p = _param_lookups(F.col("params"))
+    p = param_lookups(F.col("params"))
     looked_up = with_params(bodies).select(
         *ids,
         p["device_token"].alias("uuid"),
@@ -80,20 +80,27 @@ def page_clicks(events: DataFrame, page: str = INDEX_PAGE) -> DataFrame:
     return events.filter((F.col("page") == page) & (F.col("post_id") != MISSING) & (F.col("atype") == CLICK_ATYPE))
 
 
-def feed_events(msgs: DataFrame, tz: str = "UTC") -> DataFrame:
+def feed_events(msgs: DataFrame, tz: str = "UTC", record_markers: bool = False) -> DataFrame:
     """Click and apply rows of every message, in one pass; id columns are kept.
 
     Noise is dropped by the two substring tests before any JSON parsing. Each
     message is parsed once for both branches, and its parameter array is built
     once for all lookups.
+
+    With ``record_markers``, every message (noise included) also yields one
+    marker row whose feed columns are all null, so a streaming batch can report
+    what it consumed without carrying payloads any further.
     """
     ids = id_columns(msgs)
     message = F.col("message")
     routed = msgs.select(
         *ids, "message", M.is_app_log(message).alias("_app"), M.is_insert(message).alias("_ins")
-    ).filter(F.col("_app") | F.col("_ins"))
+    )
+    if not record_markers:
+        routed = routed.filter(F.col("_app") | F.col("_ins"))
 
-    parsed = routed.select(*ids, "_app", "_ins", M.json_fields(message).alias("_json"))
+    routed_json = F.when(F.col("_app") | F.col("_ins"), M.json_fields(message))
+    parsed = routed.select(*ids, "_app", "_ins", routed_json.alias("_json"))
     valid = M.is_json_object(F.col("_json"))
     flagged = parsed.select(
         *ids,
@@ -127,8 +134,10 @@ def feed_events(msgs: DataFrame, tz: str = "UTC") -> DataFrame:
         F.lit("apply").alias("click_or_apply"),
         F.col("_json.create_at").alias("time"),
     )
-    both = F.array_compact(F.array(F.when(F.col("_click"), click), F.when(F.col("_apply"), apply)))
-    return looked_up.select(*ids, F.inline(both))
+    kinds = [F.when(F.col("_click"), click), F.when(F.col("_apply"), apply)]
+    if record_markers:
+        kinds.insert(0, F.struct(*(F.lit(None).cast("string").alias(c) for c in FEED_COLUMNS)))
+    return looked_up.select(*ids, F.inline(F.array_compact(F.array(*kinds))))
 
 
 def feed_json(feed: DataFrame) -> DataFrame:

@@ -103,7 +103,8 @@ def flat_params(bodies: DataFrame, body_col: str = "request_body") -> DataFrame:
     return bodies.select(*ids, F.inline(dedup_last(flat_param_entries(F.col(body_col)))))
 
 
-def _param_lookups(params: Column) -> dict[str, Column]:
+def param_lookups(params: Column) -> dict[str, Column]:
+    """The six app-event lookups over a parameter array, by output name."""
     return {
         "device_token": lookup(params, "device_token"),
         "dmuser": lookup(params, "dmuser"),
@@ -117,7 +118,7 @@ def _param_lookups(params: Column) -> dict[str, Column]:
 def param_columns(bodies: DataFrame, body_col: str = "request_body") -> DataFrame:
     """Top-level ``device_token``, ``dmuser`` and ``time``; ``-`` when absent."""
     ids = id_columns(bodies, body_col)
-    p = _param_lookups(F.col("params"))
+    p = param_lookups(F.col("params"))
     return with_params(bodies, body_col).select(*ids, p["device_token"].alias("device_token"),
                                                 p["dmuser"].alias("dmuser"), p["time"].alias("time"))
 
@@ -125,7 +126,7 @@ def param_columns(bodies: DataFrame, body_col: str = "request_body") -> DataFram
 def nested_param_columns(bodies: DataFrame, body_col: str = "request_body") -> DataFrame:
     """``page`` (dmch/dmch), ``post_id`` and ``atype`` (dmalog/...), with the fallback rule."""
     ids = id_columns(bodies, body_col)
-    p = _param_lookups(F.col("params"))
+    p = param_lookups(F.col("params"))
     return with_params(bodies, body_col).select(*ids, p["page"].alias("page"),
                                                 p["post_id"].alias("post_id"), p["atype"].alias("atype"))
 
