@@ -30,9 +30,6 @@ from pyspark.sql import functions as F
 #: Marker written for a missing or empty parameter value.
 MISSING = "-"
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
-
-
 def java_split(col: Column, delim: str) -> Column:
     """Split ``col`` on the single character ``delim`` like Java's ``split``.
 
@@ -42,7 +39,7 @@ def java_split(col: Column, delim: str) -> Column:
     trimmed = F.rtrim(col, F.lit(delim))
     return (
         F.when(col == "", F.array(F.lit("")))
-        .when(trimmed == "", _EMPTY_STRINGS)
+        .when(trimmed == "", F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, "\\" + delim if not delim.isalnum() else delim, -1))
     )
 
