@@ -20,6 +20,13 @@ Two parses exist:
 
 Both keep an ordered array of entries; a later duplicate key wins, which the
 lookups implement by taking the last match rather than building a map.
+
+The app-event columns need only a handful of named parameters, so
+:func:`body_lookup` and :func:`body_nested_lookup` read them straight from the
+body text with substring searches: the last token whose key matches, then its
+shape (an ``=`` left once trailing ones are ignored) decides plain or nested.
+They follow exactly the same rules as the array parse, but compile to a few
+code-generated byte searches per row instead of interpreted lambdas.
 """
 
 from __future__ import annotations
@@ -145,3 +152,47 @@ def nested_lookup(entries: Column, location: str, key: str) -> Column:
         .when(loc["sub"].isNotNull(), F.coalesce(inner["value"], F.lit(MISSING)))
         .otherwise(lookup(entries, key))
     )
+
+
+def _last_value(text: Column, key: str, delim: str) -> tuple[Column, Column]:
+    """Locate the last ``delim``-separated token of ``text`` whose key is ``key``.
+
+    Returns ``(found, rest)``: whether such a token exists, and the text after
+    its first ``=`` (null for a bare ``key`` token). Wrapping the text in
+    delimiters turns "token with this key" into the substrings ``<d>key=`` and
+    ``<d>key<d>``; the later of the two is the one with the shorter suffix.
+    """
+    wrapped = F.concat(F.lit(delim), text, F.lit(delim))
+    with_value, bare = f"{delim}{key}=", f"{delim}{key}{delim}"
+    has_value, has_bare = wrapped.contains(with_value), wrapped.contains(bare)
+    after_value = F.substring_index(wrapped, with_value, -1)
+    after_bare = F.substring_index(wrapped, bare, -1)
+    value_is_last = has_value & (~has_bare | (F.length(after_value) < F.length(after_bare)))
+    rest = F.when(value_is_last, F.substring_index(after_value, delim, 1))
+    return has_value | has_bare, rest
+
+
+def body_lookup(body: Column, key: str) -> Column:
+    """Top-level lookup on the body text; same result as :func:`lookup` on its entries.
+
+    ``key=v`` (trailing ``=`` ignored) is plain; a value that still holds an
+    ``=`` makes the token nested, returned as JSON text like :func:`lookup`.
+    """
+    found, rest = _last_value(body, key, "&")
+    core = F.rtrim(rest, F.lit("="))
+    nested = core.contains("=")
+    return (F.when(~found, F.lit(MISSING))
+            .when(nested, sub_map_json(_sub_entries(F.concat(F.lit(key + "="), rest))))
+            .otherwise(F.coalesce(F.nullif(core, F.lit("")), F.lit(MISSING))))
+
+
+def body_nested_lookup(body: Column, location: str, key: str) -> Column:
+    """Nested lookup on the body text; same result as :func:`nested_lookup` on its entries."""
+    found, rest = _last_value(body, location, "&")
+    nested = F.rtrim(rest, F.lit("=")).contains("=")
+    token = F.concat(F.lit(location + "="), rest)
+    inner_found, inner_rest = _last_value(token, key, "@")
+    inner = F.when(inner_found, F.coalesce(F.nullif(inner_rest, F.lit("")), F.lit(MISSING))).otherwise(F.lit(MISSING))
+    return (F.when(~found, F.lit(MISSING))
+            .when(nested, inner)
+            .otherwise(body_lookup(body, key)))

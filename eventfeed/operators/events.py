@@ -13,6 +13,7 @@ The feed has five string columns: ``uuid``, ``user_id``, ``post_id``,
 :func:`feed_events` computes both branches in one pass over the messages: one
 JSON parse per message and an ``inline`` of at most two events, so the input is
 scanned once and a message that is both an app log and an insert yields both.
+The four parameters a click needs are read straight from the body text.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfeed.functions import messages as M
-from eventfeed.functions.params import MISSING, lookup, nested_lookup, param_entries
+from eventfeed.functions.params import MISSING
 from eventfeed.functions.times import epoch_text
-from eventfeed.operators.parsing import id_columns, request_bodies, with_params, param_lookups
+from eventfeed.operators.parsing import id_columns, param_lookups, request_bodies
 
 FEED_COLUMNS = ("uuid", "user_id", "post_id", "click_or_apply", "time")
 APP_EVENT_COLUMNS = ("uuid", "user_id", "time", "page", "post_id", "atype")
@@ -41,8 +42,8 @@ def app_events(msgs: DataFrame, tz: str = "UTC") -> DataFrame:
     """
     bodies = request_bodies(msgs)
     ids = id_columns(bodies, "request_body")
-    p = param_lookups(F.col("params"))
-    looked_up = with_params(bodies).select(
+    p = param_lookups(F.col("request_body"))
+    looked_up = bodies.select(
         *ids,
         p["device_token"].alias("uuid"),
         p["dmuser"].alias("user_id"),
@@ -84,8 +85,7 @@ def feed_events(msgs: DataFrame, tz: str = "UTC", record_markers: bool = False)
     """Click and apply rows of every message, in one pass; id columns are kept.
 
     Noise is dropped by the two substring tests before any JSON parsing. Each
-    message is parsed once for both branches, and its parameter array is built
-    once for all lookups.
+    message is parsed once for both branches.
 
     With ``record_markers``, every message (noise included) also yields one
     marker row whose feed columns are all null, so a streaming batch can report
@@ -108,17 +108,13 @@ def feed_events(msgs: DataFrame, tz: str = "UTC", record_markers: bool = False)
         (F.col("_ins") & valid).alias("_apply"),
         "_json",
     )
-    with_entries = flagged.select(
+    p = param_lookups(F.when(F.col("_click"), F.col("_json.request_body")))
+    looked_up = flagged.select(
         *ids, "_click", "_apply", "_json",
-        F.when(F.col("_click"), param_entries(F.col("_json.request_body"))).alias("_params"),
-    )
-    params = F.col("_params")
-    looked_up = with_entries.select(
-        *ids, "_click", "_apply", "_json",
-        lookup(params, "device_token").alias("_uuid"),
-        lookup(params, "dmuser").alias("_user"),
-        nested_lookup(params, "dmalog", "post_id").alias("_post"),
-        lookup(params, "time").alias("_time_text"),
+        p["device_token"].alias("_uuid"),
+        p["dmuser"].alias("_user"),
+        p["post_id"].alias("_post"),
+        p["time"].alias("_time_text"),
     )
     click = F.struct(
         F.col("_uuid").alias("uuid"),

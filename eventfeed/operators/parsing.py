@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from eventfeed.functions import messages as M
 from eventfeed.functions.params import (
+    body_lookup,
+    body_nested_lookup,
     dedup_last,
     flat_param_entries,
-    lookup,
-    nested_lookup,
     param_entries,
 )
 from eventfeed.functions.times import epoch_text
@@ -73,14 +73,6 @@ def change_rows(msgs: DataFrame) -> DataFrame:
     )
 
 
-def with_params(bodies: DataFrame, body_col: str = "request_body") -> DataFrame:
-    """Adds ``params``, the nested parse of the body kept as an ordered entry array.
-
-    Building the array once, in its own projection, lets every lookup share it.
-    """
-    return bodies.withColumn("params", param_entries(F.col(body_col)))
-
-
 def nested_params(bodies: DataFrame, body_col: str = "request_body") -> DataFrame:
     """One row per parameter entry of each body, by the two-level ``& = @`` grammar.
 
@@ -103,36 +95,34 @@ def flat_params(bodies: DataFrame, body_col: str = "request_body") -> DataFrame:
     return bodies.select(*ids, F.inline(dedup_last(flat_param_entries(F.col(body_col)))))
 
 
-def param_lookups(params: Column) -> dict[str, Column]:
-    """The six app-event lookups over a parameter array, by output name."""
+def param_lookups(body: Column) -> dict[str, Column]:
+    """The six app-event lookups on a request body, by output name."""
     return {
-        "device_token": lookup(params, "device_token"),
-        "dmuser": lookup(params, "dmuser"),
-        "time": lookup(params, "time"),
-        "page": nested_lookup(params, "dmch", "dmch"),
-        "post_id": nested_lookup(params, "dmalog", "post_id"),
-        "atype": nested_lookup(params, "dmalog", "atype"),
+        "device_token": body_lookup(body, "device_token"),
+        "dmuser": body_lookup(body, "dmuser"),
+        "time": body_lookup(body, "time"),
+        "page": body_nested_lookup(body, "dmch", "dmch"),
+        "post_id": body_nested_lookup(body, "dmalog", "post_id"),
+        "atype": body_nested_lookup(body, "dmalog", "atype"),
     }
 
 
 def param_columns(bodies: DataFrame, body_col: str = "request_body") -> DataFrame:
     """Top-level ``device_token``, ``dmuser`` and ``time``; ``-`` when absent."""
     ids = id_columns(bodies, body_col)
-    p = param_lookups(F.col("params"))
-    return with_params(bodies, body_col).select(*ids, p["device_token"].alias("device_token"),
-                                                p["dmuser"].alias("dmuser"), p["time"].alias("time"))
+    p = param_lookups(F.col(body_col))
+    return bodies.select(*ids, *(p[c].alias(c) for c in ("device_token", "dmuser", "time")))
 
 
 def nested_param_columns(bodies: DataFrame, body_col: str = "request_body") -> DataFrame:
     """``page`` (dmch/dmch), ``post_id`` and ``atype`` (dmalog/...), with the fallback rule."""
     ids = id_columns(bodies, body_col)
-    p = param_lookups(F.col("params"))
-    return with_params(bodies, body_col).select(*ids, p["page"].alias("page"),
-                                                p["post_id"].alias("post_id"), p["atype"].alias("atype"))
+    p = param_lookups(F.col(body_col))
+    return bodies.select(*ids, *(p[c].alias(c) for c in ("page", "post_id", "atype")))
 
 
 def epoch_times(bodies: DataFrame, tz: str = "UTC", body_col: str = "request_body") -> DataFrame:
     """The raw ``time`` parameter and its lenient epoch-second text (``-`` if unreadable)."""
     ids = id_columns(bodies, body_col)
-    looked_up = with_params(bodies, body_col).select(*ids, lookup(F.col("params"), "time").alias("time_text"))
+    looked_up = bodies.select(*ids, body_lookup(F.col(body_col), "time").alias("time_text"))
     return looked_up.select(*ids, "time_text", epoch_text(F.col("time_text"), tz).alias("epoch_time"))

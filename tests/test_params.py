@@ -130,3 +130,38 @@ def test_random_bodies_match_model(spark, bodies):
         p = model.nested_params(r.body)
         assert r.a == model.lookup(p, "a"), r.body
         assert r.ab == model.nested_lookup(p, "a", "b"), r.body
+
+
+def test_body_lookups_equal_array_lookups(spark):
+    from eventfeed.functions.params import body_lookup, body_nested_lookup
+
+    bodies = [b for b, *_ in PARSE_CASES] + [b for b, *_ in LOOKUP_CASES] + [
+        "dmuser=1\n", "dmuser\n", "a=1&dmuser=x=y=&dmuser", "dmalog=x@post_id@post_id=", "dmalog==@post_id=3"]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string").withColumn("p", param_entries(F.col("body")))
+    checks = [("dmuser", None), ("a", None), ("g", None), ("dmalog", "post_id"), ("dmch", "dmch"), ("g", "id")]
+    cols = []
+    for i, (loc, key) in enumerate(checks):
+        if key is None:
+            cols += [lookup(F.col("p"), loc).alias(f"a{i}"), body_lookup(F.col("body"), loc).alias(f"b{i}")]
+        else:
+            cols += [nested_lookup(F.col("p"), loc, key).alias(f"a{i}"),
+                     body_nested_lookup(F.col("body"), loc, key).alias(f"b{i}")]
+    for r in df.select("body", *cols).collect():
+        for i in range(len(checks)):
+            assert r[f"a{i}"] == r[f"b{i}"], (r.body, checks[i])
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(alphabet="ab&=@", max_size=14), min_size=1, max_size=25))
+def test_random_body_lookups_match_model(spark, bodies):
+    from eventfeed.functions.params import body_lookup, body_nested_lookup
+
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    rows = df.select("body", body_lookup(F.col("body"), "a").alias("a"),
+                     body_nested_lookup(F.col("body"), "a", "b").alias("ab"),
+                     body_nested_lookup(F.col("body"), "b", "b").alias("bb")).collect()
+    for r in rows:
+        p = model.nested_params(r.body)
+        assert r.a == model.lookup(p, "a"), r.body
+        assert r.ab == model.nested_lookup(p, "a", "b"), r.body
+        assert r.bb == model.nested_lookup(p, "b", "b"), r.body
