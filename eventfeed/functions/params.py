@@ -172,27 +172,57 @@ def _last_value(text: Column, key: str, delim: str) -> tuple[Column, Column]:
     return has_value | has_bare, rest
 
 
-def body_lookup(body: Column, key: str) -> Column:
-    """Top-level lookup on the body text; same result as :func:`lookup` on its entries.
+def value_from_parts(found: Column, rest: Column, key: str) -> Column:
+    """Top-level value from a located token (see :func:`_last_value`).
 
     ``key=v`` (trailing ``=`` ignored) is plain; a value that still holds an
     ``=`` makes the token nested, returned as JSON text like :func:`lookup`.
     """
-    found, rest = _last_value(body, key, "&")
     core = F.rtrim(rest, F.lit("="))
-    nested = core.contains("=")
     return (F.when(~found, F.lit(MISSING))
-            .when(nested, sub_map_json(_sub_entries(F.concat(F.lit(key + "="), rest))))
+            .when(core.contains("="), sub_map_json(_sub_entries(F.concat(F.lit(key + "="), rest))))
             .otherwise(F.coalesce(F.nullif(core, F.lit("")), F.lit(MISSING))))
 
 
-def body_nested_lookup(body: Column, location: str, key: str) -> Column:
-    """Nested lookup on the body text; same result as :func:`nested_lookup` on its entries."""
-    found, rest = _last_value(body, location, "&")
-    nested = F.rtrim(rest, F.lit("=")).contains("=")
-    token = F.concat(F.lit(location + "="), rest)
-    inner_found, inner_rest = _last_value(token, key, "@")
+def nested_value_from_parts(found: Column, rest: Column, location: str, key: str, fallback: Column) -> Column:
+    """Value of ``key`` inside a located ``location`` token; ``fallback`` when it is plain."""
+    inner_found, inner_rest = _last_value(F.concat(F.lit(location + "="), rest), key, "@")
     inner = F.when(inner_found, F.coalesce(F.nullif(inner_rest, F.lit("")), F.lit(MISSING))).otherwise(F.lit(MISSING))
     return (F.when(~found, F.lit(MISSING))
-            .when(nested, inner)
-            .otherwise(body_lookup(body, key)))
+            .when(F.rtrim(rest, F.lit("=")).contains("="), inner)
+            .otherwise(fallback))
+
+
+def body_lookup(body: Column, key: str) -> Column:
+    """Top-level lookup on the body text; same result as :func:`lookup` on its entries."""
+    return value_from_parts(*_last_value(body, key, "&"), key)
+
+
+def body_nested_lookup(body: Column, location: str, key: str) -> Column:
+    """Nested lookup on the body text; same result as :func:`nested_lookup` on its entries."""
+    return nested_value_from_parts(*_last_value(body, location, "&"), location, key, body_lookup(body, key))
+
+
+def locate_params(body: Column, keys: tuple[str, ...]) -> dict[str, Column]:
+    """``_found_<key>`` and ``_rest_<key>`` columns locating each key's last token.
+
+    Select these in one projection and build values from them in the next, so
+    each search runs once per row however many values use it.
+    """
+    out = {}
+    for key in keys:
+        found, rest = _last_value(body, key, "&")
+        out[f"_found_{key}"] = found
+        out[f"_rest_{key}"] = rest
+    return out
+
+
+def value_of(key: str) -> Column:
+    """Top-level value from columns made by :func:`locate_params`."""
+    return value_from_parts(F.col(f"_found_{key}"), F.col(f"_rest_{key}"), key)
+
+
+def nested_value_of(location: str, key: str) -> Column:
+    """Nested value from columns made by :func:`locate_params` (both keys located)."""
+    return nested_value_from_parts(F.col(f"_found_{location}"), F.col(f"_rest_{location}"), location, key,
+                                   value_of(key))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from eventfeed.functions import messages as M
 from eventfeed.functions.params import MISSING
 from eventfeed.functions.times import epoch_text
-from eventfeed.operators.parsing import id_columns, param_lookups, request_bodies
+from eventfeed.operators.parsing import app_param_values, id_columns, request_bodies, with_located_params
 
 FEED_COLUMNS = ("uuid", "user_id", "post_id", "click_or_apply", "time")
 APP_EVENT_COLUMNS = ("uuid", "user_id", "time", "page", "post_id", "atype")
@@ -42,8 +42,8 @@ def app_events(msgs: DataFrame, tz: str = "UTC") -> DataFrame:
     """
     bodies = request_bodies(msgs)
     ids = id_columns(bodies, "request_body")
-    p = param_lookups(F.col("request_body"))
-    looked_up = bodies.select(
+    p = app_param_values()
+    looked_up = with_located_params(bodies, F.col("request_body"), ids).select(
         *ids,
         p["device_token"].alias("uuid"),
         p["dmuser"].alias("user_id"),
@@ -108,20 +108,26 @@ def feed_events(msgs: DataFrame, tz: str = "UTC", record_markers: bool = False)
         (F.col("_ins") & valid).alias("_apply"),
         "_json",
     )
-    p = param_lookups(F.when(F.col("_click"), F.col("_json.request_body")))
-    looked_up = flagged.select(
+    p = app_param_values()
+    located = with_located_params(flagged, F.when(F.col("_click"), F.col("_json.request_body")),
+                                  [*ids, "_click", "_apply", "_json"])
+    looked_up = located.select(
         *ids, "_click", "_apply", "_json",
         p["device_token"].alias("_uuid"),
         p["dmuser"].alias("_user"),
         p["post_id"].alias("_post"),
         p["time"].alias("_time_text"),
     )
+    # Computed outside the conditional struct below, where Spark would not share
+    # the repeated date-field subexpressions.
+    timed = looked_up.select(*ids, "_click", "_apply", "_json", "_uuid", "_user", "_post",
+                             epoch_text(F.col("_time_text"), tz).alias("_time"))
     click = F.struct(
         F.col("_uuid").alias("uuid"),
         F.col("_user").alias("user_id"),
         F.col("_post").alias("post_id"),
         F.lit("click").alias("click_or_apply"),
-        epoch_text(F.col("_time_text"), tz).alias("time"),
+        F.col("_time").alias("time"),
     )
     apply = F.struct(
         F.lit(MISSING).alias("uuid"),
@@ -133,7 +139,7 @@ def feed_events(msgs: DataFrame, tz: str = "UTC", record_markers: bool = False)
     kinds = [F.when(F.col("_click"), click), F.when(F.col("_apply"), apply)]
     if record_markers:
         kinds.insert(0, F.struct(*(F.lit(None).cast("string").alias(c) for c in FEED_COLUMNS)))
-    return looked_up.select(*ids, F.inline(F.array_compact(F.array(*kinds))))
+    return timed.select(*ids, F.inline(F.array_compact(F.array(*kinds))))
 
 
 def feed_json(feed: DataFrame) -> DataFrame:

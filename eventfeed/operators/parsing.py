@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from eventfeed.functions import messages as M
 from eventfeed.functions.params import (
     body_lookup,
-    body_nested_lookup,
     dedup_last,
     flat_param_entries,
+    locate_params,
+    nested_value_of,
     param_entries,
+    value_of,
 )
 from eventfeed.functions.times import epoch_text
 
@@ -95,30 +97,42 @@ def flat_params(bodies: DataFrame, body_col: str = "request_body") -> DataFrame:
     return bodies.select(*ids, F.inline(dedup_last(flat_param_entries(F.col(body_col)))))
 
 
-def param_lookups(body: Column) -> dict[str, Column]:
-    """The six app-event lookups on a request body, by output name."""
+#: Parameters the app-event columns read, and how each output column is found.
+APP_PARAM_KEYS = ("device_token", "dmuser", "time", "dmch", "dmalog", "post_id", "atype")
+
+
+def app_param_values() -> dict[str, Column]:
+    """The six app-event values, from columns made by :func:`with_located_params`."""
     return {
-        "device_token": body_lookup(body, "device_token"),
-        "dmuser": body_lookup(body, "dmuser"),
-        "time": body_lookup(body, "time"),
-        "page": body_nested_lookup(body, "dmch", "dmch"),
-        "post_id": body_nested_lookup(body, "dmalog", "post_id"),
-        "atype": body_nested_lookup(body, "dmalog", "atype"),
+        "device_token": value_of("device_token"),
+        "dmuser": value_of("dmuser"),
+        "time": value_of("time"),
+        "page": nested_value_of("dmch", "dmch"),
+        "post_id": nested_value_of("dmalog", "post_id"),
+        "atype": nested_value_of("dmalog", "atype"),
     }
 
 
+def with_located_params(df: DataFrame, body: Column, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the located tokens of :data:`APP_PARAM_KEYS` in ``body``."""
+    located = locate_params(body, APP_PARAM_KEYS)
+    return df.select(*keep, *(c.alias(n) for n, c in located.items()))
+
+
 def param_columns(bodies: DataFrame, body_col: str = "request_body") -> DataFrame:
     """Top-level ``device_token``, ``dmuser`` and ``time``; ``-`` when absent."""
     ids = id_columns(bodies, body_col)
-    p = param_lookups(F.col(body_col))
-    return bodies.select(*ids, *(p[c].alias(c) for c in ("device_token", "dmuser", "time")))
+    p = app_param_values()
+    located = with_located_params(bodies, F.col(body_col), ids)
+    return located.select(*ids, *(p[c].alias(c) for c in ("device_token", "dmuser", "time")))
 
 
 def nested_param_columns(bodies: DataFrame, body_col: str = "request_body") -> DataFrame:
     """``page`` (dmch/dmch), ``post_id`` and ``atype`` (dmalog/...), with the fallback rule."""
     ids = id_columns(bodies, body_col)
-    p = param_lookups(F.col(body_col))
-    return bodies.select(*ids, *(p[c].alias(c) for c in ("page", "post_id", "atype")))
+    p = app_param_values()
+    located = with_located_params(bodies, F.col(body_col), ids)
+    return located.select(*ids, *(p[c].alias(c) for c in ("page", "post_id", "atype")))
 
 
 def epoch_times(bodies: DataFrame, tz: str = "UTC", body_col: str = "request_body") -> DataFrame:
