@@ -112,14 +112,18 @@ def flat_param_entries(body: Column) -> Column:
 
 
 def dedup_last(entries: Column) -> Column:
-    """Keep only the last entry of each key, preserving the order of survivors."""
-    return F.filter(
-        entries,
-        lambda e, i: ~F.exists(
-            F.slice(entries, i + 2, F.size(entries) - i - 1),
-            lambda later: later["key"] == e["key"],
-        ),
-    )
+    """Keep only the last entry of each key, preserving the order of survivors.
+
+    Repeated keys are rare, so an array without them is returned as it is after
+    one hash-based distinct check; only the others pay for the pairwise scan.
+    """
+    keys = F.transform(entries, lambda e: e["key"])
+    unique = F.size(F.array_distinct(keys)) == F.size(entries)
+
+    def last_of_its_key(e: Column, i: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, i + 2, F.size(entries) - i - 1), e["key"])
+
+    return F.when(unique, entries).otherwise(F.filter(entries, last_of_its_key))
 
 
 def last_match(entries: Column, key: str) -> Column:

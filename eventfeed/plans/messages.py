@@ -3,7 +3,8 @@
 Each job reads the archive under ``tables_dir``, treats every (topic, partition,
 offset) as one record read once, and applies one operator. Archive copies are
 removed after the narrow operator has filtered and projected, so the de-dup
-shuffle carries only the rows and columns the job returns.
+shuffle carries only the rows and columns the job returns; jobs that explode a
+body into many rows de-duplicate the compact bodies first.
 """
 
 from __future__ import annotations
@@ -87,12 +88,12 @@ def _bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nested_param_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``topic, partition, offset, key, sub_key, value`` rows of every request body."""
-    return distinct_records(P.nested_params(_bodies(spark, tables_dir)), ("key", "sub_key"))
+    return P.nested_params(request_body_table(spark, tables_dir))
 
 
 def flat_param_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``topic, partition, offset, key, value`` rows of every request body."""
-    return distinct_records(P.flat_params(_bodies(spark, tables_dir)), ("key",))
+    return P.flat_params(request_body_table(spark, tables_dir))
 
 
 def param_column_table(spark: SparkSession, tables_dir: str) -> DataFrame:
