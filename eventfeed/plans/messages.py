@@ -18,6 +18,28 @@ from eventfeed.operators.rejects import REJECT_COLUMNS, message_rejects
 from eventfeed.sources.archive import RECORD_KEY, distinct_records, messages, read_topic_records
 
 
+# Reference SQL (DuckDB) for the routed message views, over the raw tables.
+
+MESSAGE_VALUES_SQL = """
+SELECT decode(value) AS value FROM (SELECT DISTINCT topic, "partition", "offset", value FROM topic_records)
+"""
+
+APP_LOG_MESSAGES_SQL = """
+SELECT m AS value FROM (SELECT DISTINCT topic, "partition", "offset", decode(value) AS m FROM topic_records)
+WHERE contains(m, 'request_body')
+"""
+
+CHANGE_MESSAGES_SQL = """
+SELECT m AS value FROM (SELECT DISTINCT topic, "partition", "offset", decode(value) AS m FROM topic_records)
+WHERE contains(m, '__action')
+"""
+
+INSERT_MESSAGES_SQL = """
+SELECT m AS value FROM (SELECT DISTINCT topic, "partition", "offset", decode(value) AS m FROM topic_records)
+WHERE contains(m, '__action') AND contains(upper(m), 'INSERT')
+"""
+
+
 def archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``topic, partition, offset, timestamp, message`` for every archived row."""
     return messages(read_topic_records(spark, tables_dir))

@@ -19,6 +19,16 @@ from eventfeed.sources.archive import read_table, with_min_partitions
 
 TAB = "\t"
 
+# Reference SQL (DuckDB) for the validation report, over the raw table.
+TSV_LINE_CHECK_SQL = """
+WITH l AS (SELECT CASE WHEN suffix(value, chr(13)) THEN value[1:-2] ELSE value END AS line FROM app_event_tsv),
+s AS (SELECT line, length(line) - length(replace(line, chr(9), '')) AS tabs FROM l)
+SELECT CASE WHEN line = '' THEN 'empty' WHEN tabs < 6 THEN 'short' WHEN tabs > 6 THEN 'long'
+            WHEN suffix(line, chr(9)) THEN 'ok' ELSE 'unterminated' END AS status,
+       count(*) AS lines
+FROM s GROUP BY 1
+"""
+
 
 def app_events_to_tsv(events: DataFrame) -> DataFrame:
     """One ``value`` line per app event: six fields, each followed by a tab."""
