@@ -116,7 +116,7 @@ def test_nested_map_json_has_sorted_keys(spark):
 BODY = st.text(alphabet="ab&=@", max_size=14)
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=15, deadline=None)
 @given(st.lists(BODY, min_size=1, max_size=25))
 def test_random_bodies_match_model(spark, bodies):
     got = _spark_parse(spark, bodies)
@@ -151,7 +151,7 @@ def test_body_lookups_equal_array_lookups(spark):
             assert r[f"a{i}"] == r[f"b{i}"], (r.body, checks[i])
 
 
-@settings(max_examples=40, deadline=None)
+@settings(max_examples=15, deadline=None)
 @given(st.lists(st.text(alphabet="ab&=@", max_size=14), min_size=1, max_size=25))
 def test_random_body_lookups_match_model(spark, bodies):
     from eventfeed.functions.params import body_lookup, body_nested_lookup
@@ -165,3 +165,26 @@ def test_random_body_lookups_match_model(spark, bodies):
         assert r.a == model.lookup(p, "a"), r.body
         assert r.ab == model.nested_lookup(p, "a", "b"), r.body
         assert r.bb == model.nested_lookup(p, "b", "b"), r.body
+
+
+def test_many_seeded_random_bodies_match_model(spark):
+    """Thousands of random bodies in one job, for breadth the per-example tests cannot afford."""
+    import random
+
+    from eventfeed.functions.params import body_lookup, body_nested_lookup
+
+    rng = random.Random(20250505)
+    alphabet = "ab&=@"
+    bodies = list({"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 16))) for _ in range(4000)})
+    got = _spark_parse(spark, bodies)
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    rows = df.select("body", body_lookup(F.col("body"), "a").alias("a"),
+                     body_nested_lookup(F.col("body"), "a", "b").alias("ab"),
+                     body_nested_lookup(F.col("body"), "b", "a").alias("ba")).collect()
+    for body in bodies:
+        assert got[body][0] == model.nested_params(body), body
+        assert got[body][1] == model.flat_params(body), body
+    for r in rows:
+        p = model.nested_params(r.body)
+        assert (r.a, r.ab, r.ba) == (model.lookup(p, "a"), model.nested_lookup(p, "a", "b"),
+                                     model.nested_lookup(p, "b", "a")), r.body
