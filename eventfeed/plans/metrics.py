@@ -21,6 +21,7 @@ from eventfeed.operators.events import app_events
 from eventfeed.plans.feed import behavior_feed
 from eventfeed.plans.messages import app_event_table, archive_messages
 from eventfeed.sources.archive import distinct_records
+from eventfeed.streaming.workspace import checkpointed
 
 
 def usable(col: str | Column) -> Column:
@@ -123,12 +124,12 @@ def device_user_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def heavy_users(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     """Users holding at least ``min_share`` of all feed rows (test accounts, crawlers).
 
-    The feed is aggregated once per user (unusable ids included) and kept; its
-    total is a scalar read from that small table, and the per-user counts are
+    The feed is aggregated once per user (unusable ids included) and
+    checkpointed; its total is a scalar read from that small table, and the per-user counts are
     filtered against it without any join.
     """
-    per_user = (behavior_feed(spark, tables_dir).groupBy("user_id")
-                .agg(F.count(F.lit(1)).alias("events")).persist())
+    per_user = checkpointed(behavior_feed(spark, tables_dir).groupBy("user_id")
+                            .agg(F.count(F.lit(1)).alias("events")))
     total = per_user.agg(F.sum("events")).first()[0] or 0
     with_share = per_user.filter(usable("user_id")).withColumn(
         "share", F.col("events") / F.lit(float(max(total, 1))))

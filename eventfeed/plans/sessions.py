@@ -8,7 +8,8 @@ of all traffic, into one task. Instead the work is cut twice:
 * the ordered scans run per (device, time bucket), so one task sorts at most
   ``bucket`` seconds of one device. What crosses a bucket edge (the previous
   active second, the session still open) comes from a per-bucket summary whose
-  size is the number of active buckets, not the number of events.
+  size is the number of active buckets, not the number of events, and which is
+  aggregated in the partitioning the ordered scan already has.
 """
 
 from __future__ import annotations
@@ -30,25 +31,32 @@ def sessionize(events: DataFrame, key: str, gap: int = DEFAULT_GAP, bucket: int
 
     A session starts at a key's first time and whenever the gap to the previous
     time exceeds ``gap``; equal times belong together.
+
+    One ordered pass per (key, bucket) flags starts inside the bucket; a
+    per-bucket summary (first and last second, last start) decides whether the
+    bucket's first second starts a session and which session is still open when
+    it begins; a second pass in the same partitioning takes the running start.
     """
     seconds = (events.groupBy(key, "t").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_b", F.floor(F.col("t") / bucket)))
     in_bucket = Window.partitionBy(key, "_b").orderBy("t")
-    by_bucket = Window.partitionBy(key).orderBy("_b")
-
-    spans = (seconds.groupBy(key, "_b").agg(F.max("t").alias("_last"))
-             .withColumn("_prev_bucket_last", F.lag("_last").over(by_bucket)))
-    prev = F.coalesce(F.lag("t").over(in_bucket), F.col("_prev_bucket_last"))
-    starts = (seconds.join(spans.select(key, "_b", "_prev_bucket_last"), [key, "_b"])
-              .withColumn("_start", F.when(prev.isNull() | (F.col("t") - prev > gap), F.col("t"))))
+    prev = F.lag("t").over(in_bucket)
+    flagged = seconds.withColumn("_inner_start", F.when(prev.isNotNull() & (F.col("t") - prev > gap), F.col("t")))
 
-    running = F.max("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = (starts.groupBy(key, "_b").agg(F.max("_start").alias("_bucket_start"))
+    by_bucket = Window.partitionBy(key).orderBy("_b")
+    prev_last = F.lag("_last").over(by_bucket)
+    summary = (flagged.groupBy(key, "_b").agg(F.min("t").alias("_first"), F.max("t").alias("_last"),
+                                              F.max("_inner_start").alias("_last_inner"))
+               .withColumn("_first_starts", prev_last.isNull() | (F.col("_first") - prev_last > gap)))
+    summary = (summary.withColumn("_bucket_start", F.coalesce(
+                   "_last_inner", F.when(F.col("_first_starts"), F.col("_first"))))
                .withColumn("_carry", F.max("_bucket_start").over(
                    by_bucket.rowsBetween(Window.unboundedPreceding, -1))))
-    per_second = (starts.withColumn("_open", running)
-                  .join(carried.select(key, "_b", "_carry"), [key, "_b"])
-                  .select(key, "t", F.coalesce("_open", "_carry").alias("session_start")))
+
+    rows = flagged.join(summary.select(key, "_b", "_first", "_first_starts", "_carry"), [key, "_b"])
+    start = F.when((F.col("t") == F.col("_first")) & F.col("_first_starts"), F.col("t")).otherwise(F.col("_inner_start"))
+    running = F.max(start).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    per_second = rows.select(key, "t", F.coalesce(running, F.col("_carry")).alias("session_start"))
     return events.join(per_second, [key, "t"])
 
 

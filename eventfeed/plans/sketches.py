@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from eventfeed.functions.times import counting_seconds
 from eventfeed.plans.feed import behavior_feed
 from eventfeed.plans.metrics import app_event_table_with_broker_time, is_click, usable, utc_day
+from eventfeed.streaming.workspace import checkpointed
 
 #: Sketch sizes: 2**12 registers (about 1.6% error) per post, 2**14 (0.8%) per day.
 POST_LG_K = 12
@@ -60,9 +61,9 @@ def heavy_hitter_posts_approx(spark: SparkSession, tables_dir: str, min_share: f
     """Posts drawing at least ``min_share`` of all click rows, with their click counts.
 
     Clicks are counted per post once (unusable ids included, so the total is
-    every click row) and kept; the total is read from that small table.
+    every click row) and checkpointed; the total is read from that small table.
     """
     clicks = behavior_feed(spark, tables_dir).filter(is_click())
-    per_post = clicks.groupBy("post_id").agg(F.count(F.lit(1)).alias("clicks_est")).persist()
+    per_post = checkpointed(clicks.groupBy("post_id").agg(F.count(F.lit(1)).alias("clicks_est")))
     total = per_post.agg(F.sum("clicks_est")).first()[0] or 0
     return per_post.filter(usable("post_id") & (F.col("clicks_est") >= F.lit(min_share * total)))
