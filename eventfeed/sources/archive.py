@@ -64,9 +64,16 @@ def messages(records: DataFrame) -> DataFrame:
 def distinct_records(df: DataFrame, extra_key: tuple[str, ...] = ()) -> DataFrame:
     """Keep one row per record id (plus ``extra_key``), dropping archive copies.
 
-    Copies of a record are identical, so which one survives does not matter.
-    Call this as late as possible, on the narrowest rows: the shuffle is keyed
-    on the record id, which spreads evenly however skewed users or partitions
-    are, and a map-side partial aggregation drops copies that share a task.
+    Copies of a record are identical rows, so everything a job derives from
+    them is identical too, and a full-row distinct removes exactly the copies.
+    Grouping on every column (rather than keeping the non-key columns through
+    ``first``) lets Spark use hash aggregation instead of sorting. Call this as
+    late as possible, on the narrowest rows: the shuffle spreads on the record
+    id however skewed users or partitions are, and map-side partial aggregation
+    drops copies that share a task. ``df`` must hold the record id columns and
+    ``extra_key``.
     """
-    return df.dropDuplicates([*RECORD_KEY, *extra_key])
+    missing = [c for c in (*RECORD_KEY, *extra_key) if c not in df.columns]
+    if missing:
+        raise ValueError(f"record id columns missing: {missing}")
+    return df.distinct()
