@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfeed.operators import events as E
+from eventfeed.operators.rejects import REJECT_COLUMNS, fail_on_rejects, message_rejects, write_rejects
 from eventfeed.plans.messages import archive_messages
-from eventfeed.sources.archive import distinct_records, with_min_partitions
+from eventfeed.sources.archive import RECORD_KEY, distinct_records, with_min_partitions
 from eventfeed.sources.files import LINE_KEY, landed_messages, read_landed_lines
 from eventfeed.sources.positions import read_start_positions, records_from_positions
 
@@ -69,3 +70,22 @@ def feed_json_messages(spark: SparkSession, tables_dir: str, tz: str = "UTC") ->
 def feed_sample(spark: SparkSession, tables_dir: str, n: int = 10, tz: str = "UTC") -> DataFrame:
     """Up to ``n`` feed events, as printed for a quick look at each batch."""
     return E.feed_preview(behavior_feed(spark, tables_dir, tz), n)
+
+
+def backfill(spark: SparkSession, tables_dir: str, out_dir: str, on_error: str = "quarantine",
+             tz: str = "UTC") -> None:
+    """Write the whole feed as JSON messages under ``out_dir/feed``.
+
+    Routed messages that cannot be parsed are written apart, with their reason,
+    under ``out_dir/rejects`` (``on_error="quarantine"``), or stop the job before
+    anything is written (``on_error="fail"``).
+    """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    msgs = archive_messages(spark, tables_dir).drop("timestamp")
+    rejects = distinct_records(message_rejects(msgs), ("branch",)).select(*RECORD_KEY, *REJECT_COLUMNS)
+    if on_error == "fail":
+        fail_on_rejects(rejects)
+    E.feed_json(feed_from_messages(msgs, tz)).write.mode("errorifexists").text(f"{out_dir}/feed")
+    if on_error == "quarantine":
+        write_rejects(rejects, f"{out_dir}/rejects", mode="errorifexists")

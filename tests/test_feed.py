@@ -155,3 +155,43 @@ def test_preview_is_a_sub_multiset(spark, small_tables):
     sample = bag(jobs.feed_sample(spark, small_tables).collect())
     assert sum(sample.values()) == min(10, sum(full.values()))
     assert all(full[k] >= n for k, n in sample.items())
+
+
+def test_backfill_writes_feed_and_rejects_apart(spark, odd_tables, tmp_path):
+    out = str(tmp_path / "backfill")
+    jobs.backfill(spark, odd_tables, out)
+    feed = spark.read.text(f"{out}/feed").select(
+        F.from_json("value", "uuid string, user_id string, post_id string, click_or_apply string, time string")
+        .alias("e")).select("e.*")
+    assert bag(feed.collect()) == bag(jobs.behavior_feed(spark, odd_tables).collect())
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert bag(rejects.collect()) == bag(views.rejected_messages(spark, odd_tables).collect())
+    assert rejects.count() > 0
+    with pytest.raises(RejectedMessages):
+        jobs.backfill(spark, odd_tables, str(tmp_path / "strict"), on_error="fail")
+
+
+def _json_object(message):
+    try:
+        obj = json.loads(message)
+    except ValueError:
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
+def test_rejected_messages_match_python(spark, tables):
+    expected = []
+    for r in distinct_records(tables):
+        m = r["message"]
+        if m is None:
+            continue
+        rid = (r["topic"], r["partition"], r["offset"])
+        obj = _json_object(m)
+        if "request_body" in m:
+            if obj is None:
+                expected.append((*rid, "click", "invalid_json", m))
+            elif obj.get("request_body") is None:
+                expected.append((*rid, "click", "no_body", m))
+        if "__action" in m and "INSERT" in m.upper() and obj is None:
+            expected.append((*rid, "apply", "invalid_json", m))
+    assert bag(views.rejected_messages(spark, tables).collect()) == bag(expected)
