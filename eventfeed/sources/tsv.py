@@ -29,6 +29,15 @@ SELECT CASE WHEN line = '' THEN 'empty' WHEN tabs < 6 THEN 'short' WHEN tabs > 6
 FROM s GROUP BY 1
 """
 
+APP_EVENTS_FROM_TSV_SQL = """
+WITH t AS (SELECT value, rtrim(value, chr(9)) AS core FROM app_event_tsv),
+p AS (SELECT CASE WHEN value = '' THEN [''] WHEN core = '' THEN []::VARCHAR[]
+                  ELSE string_split(core, chr(9)) END AS pieces FROM t)
+SELECT pieces[1] AS uuid, pieces[2] AS user_id, pieces[3] AS "time", pieces[4] AS page,
+       pieces[5] AS post_id, pieces[6] AS atype
+FROM p
+"""
+
 
 def app_events_to_tsv(events: DataFrame) -> DataFrame:
     """One ``value`` line per app event: six fields, each followed by a tab."""
