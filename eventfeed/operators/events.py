@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from eventfeed.functions import messages as M
 from eventfeed.functions.params import MISSING
 from eventfeed.functions.times import epoch_text
-from eventfeed.operators.parsing import app_param_values, id_columns, request_bodies, with_located_params
+from eventfeed.operators.parsing import app_param_values, id_columns, request_bodies, settled, with_located_params
 
 FEED_COLUMNS = ("uuid", "user_id", "post_id", "click_or_apply", "time")
 APP_EVENT_COLUMNS = ("uuid", "user_id", "time", "page", "post_id", "atype")
@@ -52,9 +52,9 @@ def app_events(msgs: DataFrame, tz: str = "UTC") -> DataFrame:
         p["post_id"].alias("post_id"),
         p["atype"].alias("atype"),
     )
-    return looked_up.select(
+    return settled(looked_up.select(
         *ids, "uuid", "user_id", epoch_text(F.col("_time_text"), tz).alias("time"), "page", "post_id", "atype"
-    )
+    ))
 
 
 def click_events(events: DataFrame) -> DataFrame:

@@ -23,6 +23,18 @@ from eventfeed.functions.params import (
 from eventfeed.functions.times import epoch_text
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` with its columns produced by a one-row ``inline``.
+
+    Catalyst pushes a filter on a computed column below the projection that
+    computes it, copying the expression into the filter. Through the several
+    projections of the parsers that multiplies: a filter on the event time would
+    carry dozens of copies of the JSON parse. A filter cannot pass a generator,
+    so filters written after this run on the computed values.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def id_columns(df: DataFrame, *drop: str) -> list[str]:
     """Columns other than ``message`` and the ones named, kept as row identity."""
     return [c for c in df.columns if c != "message" and c not in drop]
@@ -57,9 +69,9 @@ def request_bodies(msgs: DataFrame) -> DataFrame:
     """
     parsed = with_json(route_app_logs(msgs), ("request_body",))
     body = F.col("_json.request_body")
-    return parsed.filter(M.is_json_object(F.col("_json")) & body.isNotNull()).select(
+    return settled(parsed.filter(M.is_json_object(F.col("_json")) & body.isNotNull()).select(
         *id_columns(msgs), body.alias("request_body")
-    )
+    ))
 
 
 def change_rows(msgs: DataFrame) -> DataFrame:
@@ -70,9 +82,9 @@ def change_rows(msgs: DataFrame) -> DataFrame:
     """
     fields = ("user_id", "post_id", "create_at")
     parsed = with_json(insert_changes(msgs), fields)
-    return parsed.filter(M.is_json_object(F.col("_json"))).select(
+    return settled(parsed.filter(M.is_json_object(F.col("_json"))).select(
         *id_columns(msgs), *(F.col(f"_json.{f}").alias(f) for f in fields)
-    )
+    ))
 
 
 def nested_params(bodies: DataFrame, body_col: str = "request_body") -> DataFrame:
@@ -124,7 +136,7 @@ def param_columns(bodies: DataFrame, body_col: str = "request_body") -> DataFram
     ids = id_columns(bodies, body_col)
     p = app_param_values()
     located = with_located_params(bodies, F.col(body_col), ids)
-    return located.select(*ids, *(p[c].alias(c) for c in ("device_token", "dmuser", "time")))
+    return settled(located.select(*ids, *(p[c].alias(c) for c in ("device_token", "dmuser", "time"))))
 
 
 def nested_param_columns(bodies: DataFrame, body_col: str = "request_body") -> DataFrame:
@@ -132,11 +144,11 @@ def nested_param_columns(bodies: DataFrame, body_col: str = "request_body") -> D
     ids = id_columns(bodies, body_col)
     p = app_param_values()
     located = with_located_params(bodies, F.col(body_col), ids)
-    return located.select(*ids, *(p[c].alias(c) for c in ("page", "post_id", "atype")))
+    return settled(located.select(*ids, *(p[c].alias(c) for c in ("page", "post_id", "atype"))))
 
 
 def epoch_times(bodies: DataFrame, tz: str = "UTC", body_col: str = "request_body") -> DataFrame:
     """The raw ``time`` parameter and its lenient epoch-second text (``-`` if unreadable)."""
     ids = id_columns(bodies, body_col)
     looked_up = bodies.select(*ids, body_lookup(F.col(body_col), "time").alias("time_text"))
-    return looked_up.select(*ids, "time_text", epoch_text(F.col("time_text"), tz).alias("epoch_time"))
+    return settled(looked_up.select(*ids, "time_text", epoch_text(F.col("time_text"), tz).alias("epoch_time")))

@@ -20,7 +20,6 @@ from eventfeed.functions.times import counting_seconds
 from eventfeed.operators.events import app_events
 from eventfeed.plans.feed import behavior_feed
 from eventfeed.plans.messages import app_event_table, archive_messages
-from eventfeed.sources.archive import distinct_records
 from eventfeed.streaming.workspace import checkpointed
 
 
@@ -169,7 +168,7 @@ def late_app_events(spark: SparkSession, tables_dir: str, max_delay: int = 3600)
 
 def app_event_table_with_broker_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """App events with a readable time, plus broker time and delay in whole seconds."""
-    events = distinct_records(app_events(archive_messages(spark, tables_dir)))
+    events = app_events(archive_messages(spark, tables_dir))
     readable = events.filter(F.col("time") != MISSING)
     broker = F.floor(F.unix_micros("timestamp") / 1_000_000)
     return readable.select(

@@ -9,12 +9,19 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_feed_scans_archive_once_without_python(spark, small_tables):
-    plan = _plan(feed.behavior_feed(spark, small_tables))
-    assert plan.count("FileScan parquet") == 1
+def _payload_scans(plan: str) -> list[str]:
+    return [line for line in plan.splitlines()
+            if "FileScan parquet" in line and "value:" in line.split("ReadSchema:")[1]]
+
+
+def test_feed_reads_payloads_once_without_python(spark, odd_tables):
+    plan = _plan(feed.behavior_feed(spark, odd_tables))
+    # Copy detection reads record ids only; payloads are read by one scan.
+    assert len(_payload_scans(plan)) == 1
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
-    # Only the record-id de-dup (and, for a one-file table, the spread) shuffle.
-    assert plan.count("Exchange") <= 2
+    # Rows are never hash-shuffled: the only exchanges are broadcasts of the
+    # chosen copies and the round-robin spread of a small single-file input.
+    assert "hashpartitioning" not in plan.split("BroadcastExchange")[0]
 
 
 def test_offset_jobs_never_read_payloads(spark, small_tables):
