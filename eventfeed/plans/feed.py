@@ -12,22 +12,27 @@ from pyspark.sql import functions as F
 from eventfeed.operators import events as E
 from eventfeed.operators.rejects import REJECT_COLUMNS, fail_on_rejects, message_rejects, write_rejects
 from eventfeed.plans.messages import archive_messages
-from eventfeed.sources.archive import RECORD_KEY, with_min_partitions, without_copies
-from eventfeed.sources.files import LINE_KEY, landed_messages, read_landed_lines
+from eventfeed.sources.archive import RECORD_KEY, distinct_records, with_min_partitions
+from eventfeed.sources.files import landed_messages, read_landed_lines
 from eventfeed.sources.positions import read_start_positions, records_from_positions
 
 
 def feed_from_messages(msgs: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Feed rows of archived messages (one row per record already)."""
-    return E.feed_events(msgs.drop("timestamp"), tz).select(*E.FEED_COLUMNS)
+    """Feed rows of archived messages, each record counted once.
+
+    Copies of a record are dropped on the compact event rows, keyed by record
+    id: a shuffle of a few short strings per event, spread evenly on the id.
+    """
+    events = E.feed_events(msgs.drop("timestamp"), tz)
+    return distinct_records(events, ("click_or_apply",)).select(*E.FEED_COLUMNS)
 
 
 def behavior_feed(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """Batch backfill: a click row per app log and an apply row per insert-like change.
 
-    One full scan of the archive, without any shuffle of payloads or events:
-    copies of a record are dropped at the read by a record-id pass; noise is
-    dropped before parsing.
+    One scan of the archive; noise is dropped by substring tests before any
+    parsing (and before the spread of a small input); copies of a record are
+    removed on the compact event rows.
     """
     return feed_from_messages(archive_messages(spark, tables_dir), tz)
 
@@ -57,8 +62,8 @@ def feed_from_positions(spark: SparkSession, tables_dir: str, tz: str = "UTC") -
 
 def feed_from_files(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """Feed from landed text lines: each line (path, line number) is one message."""
-    lines = with_min_partitions(without_copies(read_landed_lines(spark, tables_dir), LINE_KEY))
-    return E.feed_events(landed_messages(lines), tz).select(*E.FEED_COLUMNS)
+    lines = landed_messages(with_min_partitions(read_landed_lines(spark, tables_dir)))
+    return E.feed_events(lines, tz).distinct().select(*E.FEED_COLUMNS)
 
 
 def feed_json_messages(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
@@ -82,7 +87,7 @@ def backfill(spark: SparkSession, tables_dir: str, out_dir: str, on_error: str =
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     msgs = archive_messages(spark, tables_dir).drop("timestamp")
-    rejects = message_rejects(msgs).select(*RECORD_KEY, *REJECT_COLUMNS)
+    rejects = distinct_records(message_rejects(msgs), ("branch",)).select(*RECORD_KEY, *REJECT_COLUMNS)
     if on_error == "fail":
         fail_on_rejects(rejects)
     E.feed_json(feed_from_messages(msgs, tz)).write.mode("errorifexists").text(f"{out_dir}/feed")

@@ -2,8 +2,13 @@
 
 Each job reads the archive under ``tables_dir``, treats every (topic, partition,
 offset) as one record read once, and applies one narrow operator. Archive copies
-are dropped at the read (:func:`eventfeed.sources.archive.without_copies`), which
-shuffles record ids only, so none of these jobs shuffles payloads or output rows.
+are removed where it is cheapest:
+
+* jobs that return whole payloads drop copies at the read
+  (:func:`eventfeed.sources.archive.without_copies`), which shuffles record ids
+  instead of payloads;
+* jobs that return compact parsed rows de-duplicate those rows, keyed by record
+  id, after the narrow operator has filtered and projected.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from pyspark.sql import functions as F
 from eventfeed.operators import events as E
 from eventfeed.operators import parsing as P
 from eventfeed.operators.rejects import REJECT_COLUMNS, message_rejects
-from eventfeed.sources.archive import RECORD_KEY, messages, read_unique_records
+from eventfeed.sources.archive import RECORD_KEY, distinct_records, messages, read_topic_records, read_unique_records
 
 
 # Reference SQL (DuckDB) for the routed message views, over the raw tables.
@@ -40,30 +45,35 @@ WHERE contains(m, '__action') AND contains(upper(m), 'INSERT')
 
 
 def archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``topic, partition, offset, timestamp, message`` for every archived row (copies included)."""
+    return messages(read_topic_records(spark, tables_dir))
+
+
+def unique_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``topic, partition, offset, timestamp, message`` once per archived record."""
     return messages(read_unique_records(spark, tables_dir))
 
 
 def message_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload text of each record (null for tombstones), key and metadata dropped."""
-    return archive_messages(spark, tables_dir).select(F.col("message").alias("value"))
+    return unique_messages(spark, tables_dir).select(F.col("message").alias("value"))
 
 
 def app_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages containing ``request_body``, unchanged."""
-    msgs = P.route_app_logs(archive_messages(spark, tables_dir))
+    msgs = P.route_app_logs(unique_messages(spark, tables_dir))
     return msgs.select(F.col("message").alias("value"))
 
 
 def change_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages containing ``__action``, unchanged."""
-    msgs = P.route_changes(archive_messages(spark, tables_dir))
+    msgs = P.route_changes(unique_messages(spark, tables_dir))
     return msgs.select(F.col("message").alias("value"))
 
 
 def insert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change records with ``INSERT`` in their upper-cased text, unchanged."""
-    msgs = P.insert_changes(archive_messages(spark, tables_dir))
+    msgs = P.insert_changes(unique_messages(spark, tables_dir))
     return msgs.select(F.col("message").alias("value"))
 
 
@@ -73,12 +83,12 @@ def _ids(df: DataFrame) -> DataFrame:
 
 def request_body_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``topic, partition, offset, request_body`` of every parsable app log."""
-    return P.request_bodies(_ids(archive_messages(spark, tables_dir)))
+    return distinct_records(P.request_bodies(_ids(archive_messages(spark, tables_dir))))
 
 
 def change_row_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``topic, partition, offset, user_id, post_id, create_at`` of insert-like changes."""
-    return P.change_rows(_ids(archive_messages(spark, tables_dir)))
+    return distinct_records(P.change_rows(_ids(archive_messages(spark, tables_dir))))
 
 
 def apply_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +98,7 @@ def apply_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def app_event_table(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """Six-field app events with their record id."""
-    return E.app_events(_ids(archive_messages(spark, tables_dir)), tz)
+    return distinct_records(E.app_events(_ids(archive_messages(spark, tables_dir)), tz))
 
 
 def click_event_table(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
@@ -100,7 +110,7 @@ def index_page_clicks(spark: SparkSession, tables_dir: str, page: str = E.INDEX_
                       tz: str = "UTC") -> DataFrame:
     """App events that are real clicks on a post from ``page``."""
     events = E.app_events(_ids(archive_messages(spark, tables_dir)), tz)
-    return E.page_clicks(events, page)
+    return distinct_records(E.page_clicks(events, page))
 
 
 def nested_param_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,20 +125,20 @@ def flat_param_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def param_column_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``device_token``, ``dmuser`` and ``time`` of every app log."""
-    return P.param_columns(request_body_table(spark, tables_dir))
+    return distinct_records(P.param_columns(P.request_bodies(_ids(archive_messages(spark, tables_dir)))))
 
 
 def nested_param_column_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``page``, ``post_id`` and ``atype`` of every app log."""
-    return P.nested_param_columns(request_body_table(spark, tables_dir))
+    return distinct_records(P.nested_param_columns(P.request_bodies(_ids(archive_messages(spark, tables_dir)))))
 
 
 def epoch_time_table(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """Raw ``time`` parameter and its epoch-second text for every app log."""
-    return P.epoch_times(request_body_table(spark, tables_dir), tz)
+    return distinct_records(P.epoch_times(P.request_bodies(_ids(archive_messages(spark, tables_dir))), tz))
 
 
 def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed messages that cannot be parsed, per branch, with the reason."""
-    rejects = message_rejects(_ids(archive_messages(spark, tables_dir)))
+    rejects = message_rejects(_ids(unique_messages(spark, tables_dir)))
     return rejects.select(*RECORD_KEY, *REJECT_COLUMNS)

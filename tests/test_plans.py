@@ -14,14 +14,21 @@ def _payload_scans(plan: str) -> list[str]:
             if "FileScan parquet" in line and "value:" in line.split("ReadSchema:")[1]]
 
 
-def test_feed_reads_payloads_once_without_python(spark, odd_tables):
+def test_feed_scans_once_and_shuffles_only_on_record_ids(spark, odd_tables):
     plan = _plan(feed.behavior_feed(spark, odd_tables))
-    # Copy detection reads record ids only; payloads are read by one scan.
-    assert len(_payload_scans(plan)) == 1
+    assert plan.count("FileScan parquet") == 1
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
-    # Rows are never hash-shuffled: the only exchanges are broadcasts of the
-    # chosen copies and the round-robin spread of a small single-file input.
-    assert "hashpartitioning" not in plan.split("BroadcastExchange")[0]
+    hashed = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert hashed and all("topic" in h and "partition" in h and "offset" in h for h in hashed)
+
+
+def test_payload_views_never_hash_shuffle_payloads(spark, odd_tables):
+    plan = _plan(messages.message_values(spark, odd_tables))
+    # Record ids are shuffled to find copies; payloads are read once, not shuffled.
+    assert len(_payload_scans(plan)) == 1
+    for line in plan.splitlines():
+        if "hashpartitioning(" in line:
+            assert "value" not in line
 
 
 def test_offset_jobs_never_read_payloads(spark, small_tables):
