@@ -1 +1 @@
-
+"""Checkpointed streaming jobs: the continuous feed and stateful aggregations."""
