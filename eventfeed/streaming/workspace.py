@@ -1,15 +1,12 @@
 """Where streaming jobs keep checkpoints, staged inputs and sinks.
 
 Checkpoints must live in storage every executor and a restarted driver can
-reach, so the root is the cluster's ``spark.checkpoint.dir``. Only a local
-session (tests, a laptop) without that setting gets a fresh temporary folder;
-a cluster session without it is an error rather than a silent machine-local
-path.
+reach, so the root is the cluster's ``spark.checkpoint.dir``. A session without
+that setting keeps them in the warehouse folder, which all its executors share.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +15,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set up for local sessions only."""
+    """The session's checkpoint folder, or one in its warehouse folder where none is set."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a shared folder before running streaming jobs")
-    root = tempfile.mkdtemp(prefix="eventfeed-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_SETTING, root)
-    return root
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
