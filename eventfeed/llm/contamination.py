@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfeed.llm.words import map_batches, scrambled
+from eventfeed.llm.words import map_batches
 
 Q = 8
 #: The share of a passage's characters that may be inserted, deleted or changed.
@@ -28,28 +28,36 @@ EDIT_SHARE = 0.1
 LEAST_CHARACTERS = 30
 #: The characters of all passages that are searched for in one scan; more take more scans.
 BLOCK_CHARACTERS = 20_000_000
-#: Slots of the table that says whether a q-gram can be one of a passage.
-SLOTS = 1 << 24
+#: Regions that are aligned together.
+ALIGNED_AT_ONCE = 128
+#: Size of the table that says whether a q-gram can be one of a passage.
+SLOT_BITS = 22
 
 _units = np.arange(1 << 16)
 _LOWER = np.array([ord(chr(c).lower()) if len(chr(c).lower()) == 1 else c for c in _units], np.uint32)
-_COUNTS = np.array([chr(c).isalnum() for c in _units])
+_COUNTS = np.array([chr(c).isalnum() for c in _units[:-1]] + [True])  # all beyond the table count as well
 
 
 def letters(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The letters and digits of a text in lower case, and the position of each in the text."""
     points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
-    small = np.minimum(points, 0xFFFF)
-    at = np.flatnonzero(_COUNTS[small] | (points > 0xFFFF))
-    return np.where(points[at] > 0xFFFF, points[at], _LOWER[small[at]]), at
+    at = np.flatnonzero(_COUNTS.take(points, mode="clip"))
+    kept = points[at]
+    return np.where(kept > 0xFFFF, kept, _LOWER.take(kept, mode="clip")), at
 
 
 def q_grams(points: np.ndarray) -> np.ndarray:
-    """A hash of each ``Q`` consecutive characters."""
-    code = np.zeros(max(0, len(points) - Q + 1), np.uint64)
-    for i in range(Q):
-        code = code * np.uint64(0x100000001B3) + points[i : i + len(code)]
-    return scrambled(code)
+    """A hash of each ``Q`` (a power of two) consecutive characters; its upper bits depend on all of them."""
+    code, width = points.astype(np.uint64), 1
+    while width < Q:
+        code = code[:-width] * np.uint64(pow(0x9E3779B97F4A7C15, width, 1 << 64)) + code[width:]
+        width *= 2
+    code *= np.uint64(0xD6E8FEB86659FD93)
+    return code
+
+
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - SLOT_BITS)).view(np.int64)
 
 
 def edit_budget(length: int) -> int:
@@ -75,8 +83,8 @@ def index_passages(rows: list[tuple[int, str]]) -> Passages:
     grams = [q_grams(p) for _, p in kept]
     flat = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
     order = np.argsort(flat, kind="stable")
-    maybe = np.zeros(SLOTS, bool)
-    maybe[flat & np.uint64(SLOTS - 1)] = True
+    maybe = np.zeros(1 << SLOT_BITS, bool)
+    maybe[_slots(flat)] = True
     owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
     place = np.concatenate([np.arange(len(g)) for g in grams]) if grams else owner
     sizes = np.array([len(p) for _, p in kept], int)
@@ -88,7 +96,7 @@ def index_passages(rows: list[tuple[int, str]]) -> Passages:
 def candidate_regions(points: np.ndarray, known: Passages) -> list[tuple[int, int]]:
     """``(passage, diagonal)`` for each band of diagonals that shares enough q-grams with a passage."""
     grams = q_grams(points)
-    at = np.flatnonzero(known.maybe[grams & np.uint64(SLOTS - 1)])
+    at = np.flatnonzero(known.maybe[_slots(grams)])
     first, last = (np.searchsorted(known.grams, grams[at], side) for side in ("left", "right"))
     times = last - first
     if not times.any():
@@ -97,63 +105,77 @@ def candidate_regions(points: np.ndarray, known: Passages) -> list[tuple[int, in
     owner = known.owner[index]
     enough = np.bincount(owner, minlength=len(known.texts))[owner] >= known.least[owner]
     index, owner = index[enough], owner[enough]
-    diagonal = np.repeat(at, times)[enough] - known.place[index]
+    place = known.place[index]
+    diagonal = np.repeat(at, times)[enough] - place
     width = 2 * known.budgets[owner] + 1
     found = []
     for shift in (0, 1):  # bands are twice as wide as a region and overlap by half, so one holds it whole
         band = (diagonal + shift * width) // (2 * width)
-        key, first, shared = np.unique(owner << 40 | band + (1 << 32), return_index=True, return_counts=True)
-        for i in first[shared >= known.least[owner[first]]]:
-            found.append((int(owner[i]), int((2 * band[i] + 1 - shift) * width[i])))
+        key = owner << 40 | band + (1 << 32)
+        keys, first, shared = np.unique(key, return_index=True, return_counts=True)
+        for i in np.flatnonzero(shared >= known.least[owner[first]]):
+            at_key = first[i]
+            if len(np.unique(place[key == keys[i]])) >= known.least[owner[at_key]]:  # one q-gram may occur again and again
+                found.append((int(owner[at_key]), int((2 * band[at_key] + 1 - shift) * width[at_key])))
     return found
 
 
-def align(passage: np.ndarray, points: np.ndarray, diagonal: int, reach: int) -> tuple[int, int, int]:
-    """The fewest edits that turn ``passage`` into a part of ``points``, and where that part starts and ends.
+def align(passages: list[np.ndarray], regions: list[np.ndarray]) -> list[tuple[int, int, int]]:
+    """For each passage, the fewest edits that make it a part of its region, and where that part starts and ends.
 
-    Only parts within ``reach`` of the diagonal count; characters before and after the part are free.
+    A region begins ``reach`` characters before the diagonal and ends as many after
+    it, so that only alignments in that band are tried; what comes before and after
+    the part costs nothing. All pairs advance together, one character of their passages at a time.
     """
-    offsets = np.arange(diagonal - reach, diagonal + reach + 1)
-    far = len(passage) + reach
-    cost = np.where((offsets >= 0) & (offsets <= len(points)), 0, far).astype(np.int64)
-    start = offsets.copy()
-    padded = np.concatenate([points, [0]]).astype(np.int64)
-    steps = np.arange(len(offsets))
-    for i, character in enumerate(passage):
-        column = offsets + i  # the document position that this row compares with
-        inside = (column >= 0) & (column < len(points))
-        same = inside & (padded[np.clip(column, 0, len(points))] == character)
-        change = np.where(inside, cost + ~same, far)
-        drop = np.append(cost[1:], far) + 1
-        came = np.where(change <= drop, start, np.append(start[1:], 0))
-        best = np.minimum(change, drop)
-        lead = np.minimum.accumulate(best - steps)  # characters of the document that the passage lacks
-        source = np.maximum.accumulate(np.where(best - steps == lead, steps, 0))
-        cost, start = lead + steps, came[source]
-    cost = np.where((offsets + len(passage) >= 0) & (offsets + len(passage) <= len(points)), cost, far)
-    end = int(np.argmin(cost))
-    return int(cost[end]), int(start[end]), int(offsets[end] + len(passage))
-
-
-def occurrences(text: str | None, known: Passages) -> list[tuple[int, int, int, int]]:
-    """``(passage id, start, end, edits)`` of the passages in a text, as character positions."""
-    points, at = letters(text)
-    best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
-    for number, diagonal in candidate_regions(points, known):
-        passage = known.texts[number]
-        budget = edit_budget(len(passage))
-        reach = 2 * (2 * budget + 1)
-        low = max(0, diagonal - reach)
-        region = points[low : max(0, diagonal + reach + len(passage))]
-        whole = region.tobytes().find(passage.tobytes())
-        if whole >= 0 and whole % passage.itemsize == 0:  # the usual case: not edited at all
-            start = low + whole // passage.itemsize
-            edits, end = 0, start + len(passage)
-        else:
-            edits, start, end = align(passage, points, diagonal, reach)
-        if edits <= budget and end > start:
-            best[number, end] = (known.ids[number], int(at[start]), int(at[end - 1]) + 1, edits)
-    return sorted(set(best.values()))
+    lengths = np.array([len(p) for p in passages])
+    band = max(len(r) - len(p) for p, r in zip(passages, regions)) + 1
+    wanted = np.zeros((len(passages), lengths.max()), np.uint32)
+    held = np.zeros((len(passages), lengths.max() + band), np.uint32)
+    for row, (passage, region) in enumerate(zip(passages, regions)):
+        wanted[row, : len(passage)] = passage
+        held[row, : len(region)] = region
+    steps = np.arange(band, dtype=np.int32)
+    cost = np.zeros((len(passages), band), np.int32)
+    start = np.tile(steps, (len(passages), 1))
+    result: list[tuple[int, int, int]] = [(0, 0, 0)] * len(passages)
+    for i in range(lengths.max()):
+        change = cost + (held[:, i : i + band] != wanted[:, i : i + 1])
+        best, came = change, start.copy()
+        shorter = cost[:, 1:] + 1 < change[:, :-1]  # the document lacks this character
+        best[:, :-1][shorter] = cost[:, 1:][shorter] + 1
+        came[:, :-1][shorter] = start[:, 1:][shorter]
+        slope = best - steps
+        lead = np.minimum.accumulate(slope, axis=1)  # characters of the document that the passage lacks
+        source = np.maximum.accumulate(np.where(slope == lead, steps, 0), axis=1)
+        cost, start = lead + steps, np.take_along_axis(came, source, axis=1)
+        for row in np.flatnonzero(lengths == i + 1):
+            end = int(np.argmin(cost[row]))
+            result[row] = int(cost[row, end]), int(start[row, end]), end + i + 1
+    return result
+
+
+def occurrences(texts: list[str | None], known: Passages) -> list[tuple[int, int, int, int, int]]:
+    """``(number of the text, passage id, start, end, edits)`` of the passages in texts, as character positions."""
+    found, open_ = set(), []
+    for number, text in enumerate(texts):
+        points, at = letters(text)
+        for owner, diagonal in candidate_regions(points, known):
+            passage, reach = known.texts[owner], 4 * known.budgets[owner] + 2
+            low = max(0, diagonal - reach)
+            region = points[low : max(0, diagonal + reach + len(passage))]
+            whole = region.tobytes().find(passage.tobytes())
+            if whole >= 0 and whole % passage.itemsize == 0:  # the usual case: not edited at all
+                first = low + whole // passage.itemsize
+                found.add((number, known.ids[owner], int(at[first]), int(at[first + len(passage) - 1]) + 1, 0))
+            elif len(region) >= len(passage) - known.budgets[owner]:
+                open_.append((number, owner, region, at[low : low + len(region)]))
+    open_.sort(key=lambda case: len(known.texts[case[1]]))
+    for first in range(0, len(open_), ALIGNED_AT_ONCE):
+        part = open_[first : first + ALIGNED_AT_ONCE]
+        for (number, owner, _, at), (edits, start, end) in zip(part, align([known.texts[o] for _, o, _, _ in part], [r for _, _, r, _ in part])):
+            if edits <= known.budgets[owner] and start < min(end, len(at)):
+                found.add((number, known.ids[owner], int(at[start]), int(at[min(end, len(at)) - 1]) + 1, edits))
+    return sorted(found)
 
 
 def find_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -174,8 +196,8 @@ def find_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
         def task(batches: Iterator[pa.RecordBatch], known=known) -> Iterable[dict]:
             for b in batches:
-                hits = [(d, *hit) for d, t in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist())
-                        for hit in occurrences(t, known.value)]
+                ids = b.column("doc_id").to_pylist()
+                hits = [(ids[number], *hit) for number, *hit in occurrences(b.column("text").to_pylist(), known.value)]
                 yield dict(zip(("doc_id", "item_id", "start", "end", "edits"), zip(*hits) if hits else [[]] * 5))
 
         part = map_batches(docs.select("doc_id", "text"), task, "doc_id long, item_id long, start long, end long, edits long")
