@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventfeed.llm.bloom import MAX_FILTER_BYTES, build_filter, filter_bytes, hash_pairs, in_filter
 from eventfeed.llm.words import map_batches
 from eventfeed.streaming.workspace import checkpointed
 
@@ -36,11 +37,6 @@ SECTION_RULES = (
     Rule("allow", "org", "/fr/"),
 )
 
-#: Bits and hash functions per key; about one key in 100 passes a level by mistake.
-BITS_PER_KEY, HASHES = 10, 7
-#: Largest filter that is sent to the executors; enough for 200 million keys.
-MAX_FILTER_BYTES = 256 << 20
-
 
 def url_parts(url: str = "url") -> list:
     """Columns ``host`` (after the first ``://``, ASCII letters in lower case) and ``path``; empty without ``://``."""
@@ -63,13 +59,6 @@ def _hashed(keys: list[str]) -> np.ndarray:
     return np.frombuffer(raw, np.uint64).reshape(-1, 2)
 
 
-def _bits(hashes: np.ndarray, size: int, level: int) -> np.ndarray:
-    """The bit numbers of each key in the filter of a level."""
-    turns = np.arange(1 + level * HASHES, 1 + (level + 1) * HASHES, dtype=np.uint64)
-    mixed = hashes[:, :1] + turns * (hashes[:, 1:] | np.uint64(1))
-    return (mixed ^ (mixed >> np.uint64(31))) % np.uint64(size)
-
-
 class FilterCascade:
     """Levels of Bloom filters over a known universe of keys.
 
@@ -87,9 +76,7 @@ class FilterCascade:
         passed = np.zeros(len(hashes), np.int64)
         left = np.arange(len(hashes))
         for number, level in enumerate(self.levels):
-            bits = _bits(hashes[left], len(level) * 8, number)
-            known = ((level[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1).all(axis=1)
-            left = left[known]
+            left = left[in_filter(level, hashes[left], number)]
             passed[left] += 1
         return passed
 
@@ -97,37 +84,20 @@ class FilterCascade:
         return self.depth(_hashed(keys)) % 2 == 1 if keys else np.zeros(0, bool)
 
 
-def _filter_of(keys: DataFrame, level: int) -> np.ndarray:
-    """The Bloom filter of ``h1, h2``: set bits are found in tasks and joined to bytes before they are gathered."""
-    size = max(64, -(-keys.count() * BITS_PER_KEY // 8))
-    if size > MAX_FILTER_BYTES:
-        raise ValueError(f"a filter of {size} bytes is too large to send to every executor; join the list instead")
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterable[dict]:
-        for b in batches:
-            hashes = np.stack([b.column(c).to_numpy().view(np.uint64) for c in ("h1", "h2")], axis=1)
-            bits = np.unique(_bits(hashes, size * 8, level)).astype(np.int64)
-            yield {"at": bits >> 3, "bit": (1 << (bits & 7)).astype(np.int32)}
-
-    found = map_batches(keys, task, "at long, bit int").groupBy("at").agg(F.expr("bit_or(bit)").alias("byte")).toPandas()
-    bits = np.zeros(size, np.uint8)
-    bits[found["at"].to_numpy(np.int64)] = found["byte"].to_numpy(np.int64)
-    return bits
-
-
 def build_cascade(listed: DataFrame, universe: DataFrame) -> FilterCascade:
     """A cascade for the keys ``h1, h2`` of ``listed``, exact for all keys of ``universe``."""
     spark = listed.sparkSession
     inside, outside = listed.distinct(), universe.join(listed, ["h1", "h2"], "left_anti")
     levels: list[np.ndarray] = []
     while not levels or not inside.isEmpty():
-        levels.append(_filter_of(inside, len(levels)))
+        if (size := filter_bytes(inside.count())) > MAX_FILTER_BYTES:
+            raise ValueError(f"a filter of {size} bytes is too large to send to every executor; join the list instead")
+        levels.append(build_filter(inside, size, len(levels)))
         known = spark.sparkContext.broadcast(FilterCascade(levels))
 
         def passing(batches: Iterator[pa.RecordBatch], known=known, full=len(levels)) -> Iterator[pa.RecordBatch]:
             for b in batches:
-                hashes = np.stack([b.column(c).to_numpy().view(np.uint64) for c in ("h1", "h2")], axis=1)
-                yield b.filter(pa.array(known.value.depth(hashes) == full))
+                yield b.filter(pa.array(known.value.depth(hash_pairs(b)) == full))
 
         inside, outside = checkpointed(outside.mapInArrow(passing, "h1 long, h2 long")), inside
     return FilterCascade(levels)
