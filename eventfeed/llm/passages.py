@@ -27,6 +27,8 @@ from eventfeed.streaming.workspace import checkpointed
 
 #: Words in a window, and in the runs whose smallest hash is its anchor.
 WINDOW, RUN = 20, 5
+#: Words of a block, and the characters that spell a word's number in an automaton.
+BLOCK, BASE = 10, 64
 #: Text of a shard; its automaton can take some twenty times that in memory.
 SHARD_BYTES = 4 << 20
 _word = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -93,7 +95,7 @@ def _recurring_windows(docs: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast(build_filter(map_batches(known, keys, "h1 long, h2 long"), size))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterable[dict]:
-        for b in batches:
+        for b in (b.slice(i, 2_000) for b in batches for i in range(0, b.num_rows, 2_000)):
             b = b.sort_by("doc_id")  # so that the first of equal windows in a batch is the earliest
             parts = []
             for doc, shard, text in zip(b.column("doc_id").to_numpy(), b.column("shard").to_numpy(), text_bytes(b, "text")):
@@ -120,39 +122,71 @@ def _recurring_windows(docs: DataFrame) -> DataFrame:
     return placed.filter("NOT first OR n > 1").select("shard", "place.doc_id", "place.start", "first")
 
 
+def _spelled(codes: np.ndarray, width: int) -> str:
+    """Word numbers as ``width`` characters each, so that a node of an automaton has few branches.
+
+    The first character of a word is never one of the others, and words without a
+    number (0) use a character of their own.
+    """
+    digits = np.stack([codes // BASE**i % BASE + (1 + BASE * (i > 0)) for i in range(width)], axis=1)
+    return np.where(codes[:, None] > 0, digits, 0).astype(np.uint8).tobytes().decode("latin-1")
+
+
 def _stream_shard(table: pa.Table, keep_spacing: bool) -> Iterable[dict]:
-    """Find and cut every later occurrence of the shard's windows in its documents."""
-    ids, start, first = (table.column(c).to_pylist() for c in ("doc_id", "start", "first"))
-    texts = table.column("text").cast(pa.binary()).to_pylist()
-    docs = [i for i, text in enumerate(texts) if text is not None]
-    words = {i: texts[i].split() for i in docs}
-    row_of = {ids[i]: i for i in docs}
+    """Find and cut every later occurrence of the shard's windows in its documents.
+
+    Windows that follow each other make a passage. The automaton holds the passage
+    in blocks of ten words, one of which lies whole in each of its windows. Where a
+    block occurs, the windows around it are looked up among the shard's.
+    """
+    ids = table.column("doc_id").to_numpy()
+    is_doc = table.column("text").is_valid().to_numpy()
+    docs = np.flatnonzero(is_doc)
+    texts = table.column("text").cast(pa.binary()).take(pa.array(docs)).to_pylist()
+    words = [t.split() for t in texts]
+    row_of = {d: i for i, d in enumerate(ids[docs].tolist())}
+    places = table.filter(pa.array(~is_doc))
+    rows = np.array([row_of.get(d, -1) for d in places.column("doc_id").to_pylist()], np.int64)
     numbers: dict[bytes, int] = {}
-    coded: dict[int, list[int]] = {}
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for i, text in enumerate(texts):
-        if text is None and ids[i] in row_of:
-            row = row_of[ids[i]]
-            if row not in coded:
-                coded[row] = [numbers.setdefault(w, len(numbers) + 1) for w in words[row]]
-            window = tuple(coded[row][start[i] : start[i] + WINDOW])
-            if len(window) == WINDOW:
-                automaton.add_word(window, (ids[i], start[i]) if first[i] else (None, 0))
+    for row in np.unique(rows[rows >= 0]).tolist():
+        for word in words[row]:
+            numbers.setdefault(word, len(numbers) + 1)
+    width = 1
+    while BASE**width <= len(numbers):
+        width += 1
+    known = numbers.get
+    codes = [np.array([known(w, 0) for w in each], np.int64) for each in words] if numbers else []
+    spelled = [_spelled(c, width) for c in codes]
+    start, first = (places.column(c).to_numpy(zero_copy_only=False) for c in ("start", "first"))
+    windows: dict[str, tuple[int, int] | None] = {}
+    automaton, size, row, at = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), WINDOW * width, -1, 0
+    for k in np.lexsort([start, rows]).tolist():
+        if rows[k] < 0:
+            continue
+        if rows[k] != row or start[k] != at + 1:  # another passage
+            row, begin = int(rows[k]), int(start[k])
+        at = int(start[k])
+        windows[spelled[row][at * width : at * width + size]] = (row, at) if first[k] else None
+        block = at + (begin - at) % BLOCK
+        automaton.add_word(spelled[row][block * width : (block + BLOCK) * width])
     automaton.make_automaton()
-    for i in docs:
-        mine, repeats = words[i], []
-        if len(automaton) and len(mine) >= WINDOW:
-            sequence = tuple(coded.get(i) or [numbers.get(w, 0) for w in mine])
-            repeats = [end + 1 - WINDOW for end, place in automaton.iter(sequence) if place != (ids[i], end + 1 - WINDOW)]
-        edges = np.zeros(len(mine) + 1, np.int64)
-        if repeats:
-            edges[repeats] += 1
-            np.subtract.at(edges, np.array(repeats) + WINDOW, 1)
+    for i, doc in enumerate(docs):
+        mine, edges = words[i], np.zeros(len(words[i]) + 1, np.int64)
+        near = np.zeros(len(mine) + 1, np.int64)
+        for last, _ in automaton.iter(spelled[i]) if windows else ():
+            block = (last + 1) // width - BLOCK
+            near[max(0, block + BLOCK - WINDOW)] += 1
+            near[block + 1] -= 1
+        text = spelled[i] if windows else ""
+        for at in np.flatnonzero(np.cumsum(near)[: max(0, len(mine) - WINDOW + 1)]).tolist():
+            if windows.get(text[at * width : at * width + size], (i, at)) != (i, at):
+                edges[at] += 1
+                edges[at + WINDOW] -= 1
         removed = np.cumsum(edges[:-1]) > 0
         gone = int(removed.sum())
         kept = mine if not gone else [mine[k] for k in np.flatnonzero(~removed)]
         text = _cut(texts[i], removed) if keep_spacing else b" ".join(kept)
-        yield {"doc_id": [ids[i]], "n_words": [len(mine)], "n_removed": [gone], "kept": [text.decode("utf-8", "replace")]}
+        yield {"doc_id": [ids[doc]], "n_words": [len(mine)], "n_removed": [gone], "kept": [text.decode("utf-8", "replace")]}
 
 
 def _cut(text: bytes, removed: np.ndarray) -> bytes:

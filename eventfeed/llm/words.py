@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 #: Odd multiplier of the polynomial that joins word hashes to a hash of their sequence.
 SEQUENCE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 
 class _WordHashes(dict):
