@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfeed.llm.words import map_batches, text_bytes, word_hashes
+from eventfeed.llm.words import distinct_rows, map_batches, text_bytes, word_hashes
 from eventfeed.streaming.workspace import checkpointed
 
 #: Shares of all training words from which on a word, or a word after a context, is held in the tree: 1,000,000 at most.
@@ -160,8 +160,9 @@ def _longer_contexts(docs: DataFrame, tree: SuffixTree, depth: int) -> DataFrame
             parent = known.contexts(words, starts, depth - 1)[-1] if depth > 1 else np.zeros(len(words), np.int64)
             at = np.flatnonzero((parent >= 0) & (np.arange(len(words)) - starts >= depth))
             at = at[common[words[at - depth]]]
-            pairs, n = np.unique(np.stack([parent[at] << BITS | words[at - depth], words[at]]), axis=1, return_counts=True) if len(at) else (np.zeros((2, 0), np.int64), [])
-            yield {"context": pairs[0], "word": pairs[1], "n": n}
+            context, word = parent[at] << BITS | words[at - depth], words[at]
+            one, n = distinct_rows(context, word)
+            yield {"context": context[one], "word": word[one], "n": n}
 
     counted = checkpointed(map_batches(docs.select("text"), task, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n")))
     totals = counted.groupBy("context").agg(F.sum("n").alias("total"))
@@ -241,11 +242,12 @@ def score_documents(docs: DataFrame, held_out: str = "pmod(crc32(cast(coalesce(c
             known = np.add.reduceat(frequent.astype(np.int64), bounds[:-1])
             ids = np.arange(b.num_rows)
             rare = np.flatnonzero(~frequent)
-            pairs, n = np.unique(np.stack([np.repeat(ids, sizes)[rare].astype(np.uint64), hashes[rare]]), axis=1, return_counts=True) if len(rare) else (np.zeros((2, 0), np.uint64), np.zeros(0, int))
-            owner = np.concatenate([ids, pairs[0].astype(np.int64)])
+            holder = np.repeat(ids, sizes)[rare]
+            one, n = distinct_rows(holder, hashes[rare])
+            owner = np.concatenate([ids, holder[one]])
             pad = np.zeros(len(n))
             yield {"doc_id": b.column("doc_id").take(pa.array(owner)), "held_out": b.column("held_out").take(pa.array(owner)),
-                   "word": np.concatenate([hashes[bounds[:-1]], pairs[1]]).view(np.int64), "n": np.concatenate([0 * ids, n]),
+                   "word": np.concatenate([hashes[bounds[:-1]], hashes[rare[one]]]).view(np.int64), "n": np.concatenate([0 * ids, n]),
                    "tokens": np.concatenate([sizes, 0 * n]), "known": np.concatenate([known, 0 * n]),
                    "base": np.concatenate([base, pad]), "score": np.concatenate([score, pad])}
 

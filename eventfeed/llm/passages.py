@@ -95,7 +95,7 @@ def _recurring_windows(docs: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast(build_filter(map_batches(known, keys, "h1 long, h2 long"), size))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterable[dict]:
-        for b in (b.slice(i, 2_000) for b in batches for i in range(0, b.num_rows, 2_000)):
+        for b in batches:
             b = b.sort_by("doc_id")  # so that the first of equal windows in a batch is the earliest
             parts = []
             for doc, shard, text in zip(b.column("doc_id").to_numpy(), b.column("shard").to_numpy(), text_bytes(b, "text")):

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 #: Odd multiplier of the polynomial that joins word hashes to a hash of their sequence.
 SEQUENCE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 CACHED_WORDS = 250_000
+#: Rows that a task works on at a time, which bounds what it holds of long texts.
+ROWS_AT_ONCE = 2_000
 
 
 class _WordHashes(dict):
@@ -38,6 +40,15 @@ def text_bytes(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [x or b"" for x in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one of each group of equal rows, and how many there are; rows are told apart by a 64-bit hash."""
+    key = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        key = scrambled(key + column.astype(np.uint64)) * SEQUENCE_FACTOR
+    _, at, n = np.unique(key, return_index=True, return_counts=True)
+    return at, n
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(_hash_of, words), np.uint64, len(words))
 
@@ -70,12 +81,13 @@ def scrambled(x: np.ndarray) -> np.ndarray:
 
 
 def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str) -> DataFrame:
-    """``df`` through ``task``, which yields a dict of columns for each piece of output."""
+    """``df`` through ``task``, which gets batches of some rows and yields a dict of columns for each piece of output."""
     names = [field.strip().split()[0] for field in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = None
-        for columns in task(batches):
+        parts = (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE))
+        for columns in task(parts):
             types = types or _arrow_types(schema)
             yield pa.RecordBatch.from_arrays([pa.array(columns[n], type=t) for n, t in zip(names, types)], names=names)
 
