@@ -18,19 +18,19 @@ APP_LOG_MARKER = "request_body"
 CHANGE_MARKER = "__action"
 INSERT_MARKER = "INSERT"
 
-#: Name of the field that holds text ``from_json`` could not parse.
-CORRUPT_FIELD = "_corrupt_record"
-
-#: Top-level message fields the feed reads, all as text. Numbers keep their
-#: JSON digits and booleans become ``true``/``false``; the last duplicate wins.
+#: Top-level message fields the feed reads, all as text. Numbers stay as they were
+#: written and booleans become ``true``/``false``; the last duplicate wins. The
+#: request body only counts if it is a JSON string.
 FEED_FIELDS = ("request_body", "user_id", "post_id", "create_at")
+STRING_FIELDS = ("request_body",)
+
+#: A number after the name of a field whose digits are kept. Quotes inside JSON
+#: strings are escaped, so this can't match within one.
+WRITTEN_NUMBER = (r'("(?:user_id|post_id|create_at)"[ \t\r\n]*:[ \t\r\n]*)'
+                  r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r\n]*[,}])")
 
-#: JSON reader options: strict quoting, bad text kept in the corrupt field.
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
-    "allowSingleQuotes": "false",
-}
+#: JSON reader options: strict quoting and numbers; text that can't be parsed gives null.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_utf8(value: Column) -> Column:
@@ -52,15 +52,25 @@ def is_insert(message: Column) -> Column:
 
 
 def json_fields(message: Column, fields: tuple[str, ...] = FEED_FIELDS) -> Column:
-    """Parse a message as a JSON object and read ``fields`` as text.
+    """Parse a message as one JSON object and read ``fields`` as text; null if it is anything else.
 
-    The result is a struct with the requested fields plus the corrupt-record
-    field; see :func:`is_json_object`.
+    The reader stops at the end of the first value, so the message is read as the
+    first of two elements of an array: text after the object then breaks the array
+    or adds to it.
     """
-    ddl = ", ".join(f"`{f}` string" for f in fields) + f", `{CORRUPT_FIELD}` string"
-    return F.from_json(message, ddl, JSON_OPTIONS)
+    kinds = ", ".join(f"`{f}`: {'variant' if f in STRING_FIELDS else 'string'}" for f in fields)
+    text = F.when(is_change(message), F.regexp_replace(message, WRITTEN_NUMBER, '$1"$2"')).otherwise(message)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"1"}]')), f"array<struct<{kinds}, `_end`: string>>", JSON_OPTIONS)
+    whole = lambda found: (F.size(found) == 2) & (F.get(found, F.lit(1))["_end"] == "1")
+    read = lambda found: F.struct(*(_text(F.get(found, F.lit(0))[f], f).alias(f) for f in fields))
+    # The lambda names the parsed array, so that it is parsed once however often it is read.
+    return F.get(F.transform(F.array(elements), lambda found: F.when(whole(found), read(found))), F.lit(0))
+
+
+def _text(value: Column, field: str) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) if field in STRING_FIELDS else value
 
 
 def is_json_object(parsed: Column) -> Column:
-    """True when the message parsed as a JSON object (blank text gives a null struct)."""
-    return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
+    """True when the message parsed as a JSON object."""
+    return parsed.isNotNull()

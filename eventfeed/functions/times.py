@@ -32,12 +32,12 @@ _SECONDS_PER_DAY = 86400
 def _fields(text: Column) -> list[Column]:
     """The six leading digit runs of ``text`` as bigints (nulls when absent).
 
-    Runs longer than 9 digits are treated as unreadable rather than overflowing.
+    Leading zeros don't count; numbers of more than 9 digits are treated as unreadable rather than overflowing.
     """
     parts = F.split(F.regexp_extract(text, LENIENT_TIME_PREFIX, 0), "[- :]", -1)
     out = []
     for i in range(6):
-        raw = F.get(parts, i)
+        raw = F.regexp_replace(F.get(parts, i), "^0+(?=[0-9])", "")
         out.append(F.when(F.length(raw) <= 9, raw.try_cast("bigint")))
     return out
 
@@ -81,3 +81,13 @@ def epoch_text(text: Column, tz: str = "UTC") -> Column:
 def counting_seconds(text: Column) -> Column:
     """Epoch seconds of integer text (optional ``-``, 1 to 18 digits), else null."""
     return F.when(text.rlike(EPOCH_TEXT), text.try_cast("bigint"))
+
+
+#: Epoch seconds of the years 1 to 9999, which dates and timestamps can hold.
+CALENDAR_SECONDS = (-62135596800, 253402300799)
+
+
+def calendar_seconds(text: Column) -> Column:
+    """Like :func:`counting_seconds`, but null for times outside the years 1 to 9999."""
+    seconds = counting_seconds(text)
+    return F.when(seconds.between(*CALENDAR_SECONDS), seconds)

@@ -4,9 +4,8 @@ Each job reads the archive under ``tables_dir``, treats every (topic, partition,
 offset) as one record read once, and applies one narrow operator. Archive copies
 are removed where it is cheapest:
 
-* jobs that return whole payloads drop copies at the read
-  (:func:`eventfeed.sources.archive.without_copies`), which shuffles record ids
-  instead of payloads;
+* jobs that return whole payloads drop copies right after their routing filter
+  (:func:`eventfeed.sources.archive.read_unique_records`);
 * jobs that return compact parsed rows de-duplicate those rows, keyed by record
   id, after the narrow operator has filtered and projected.
 """

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventfeed.functions.params import MISSING
-from eventfeed.functions.times import counting_seconds
+from eventfeed.functions.times import calendar_seconds, counting_seconds
 from eventfeed.operators.events import app_events
 from eventfeed.plans.feed import behavior_feed
 from eventfeed.plans.messages import app_event_table, archive_messages
@@ -77,7 +77,7 @@ def top_posts_by_clicks(spark: SparkSession, tables_dir: str, n: int = 10) -> Da
 
 def user_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks and applies per usable user and UTC day of a counting time."""
-    feed = behavior_feed(spark, tables_dir).withColumn("_t", counting_seconds(F.col("time")))
+    feed = behavior_feed(spark, tables_dir).withColumn("_t", calendar_seconds(F.col("time")))
     rows = feed.filter(usable("user_id") & F.col("_t").isNotNull())
     return rows.groupBy("user_id", utc_day(F.col("_t")).alias("day")).agg(
         F.count(F.when(is_click(), 1)).alias("clicks"),
@@ -88,7 +88,7 @@ def user_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per UTC hour of event time and kind; unreadable times form the null hour."""
     feed = behavior_feed(spark, tables_dir)
-    hour = utc_floor(counting_seconds(F.col("time")), 3600)
+    hour = utc_floor(calendar_seconds(F.col("time")), 3600)
     return feed.groupBy(hour.alias("hour"), "click_or_apply").agg(F.count(F.lit(1)).alias("events"))
 
 

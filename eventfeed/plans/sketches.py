@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfeed.functions.times import counting_seconds
+from eventfeed.functions.times import calendar_seconds
 from eventfeed.plans.feed import behavior_feed
 from eventfeed.plans.metrics import app_event_table_with_broker_time, is_click, usable, utc_day
 from eventfeed.streaming.workspace import checkpointed
@@ -37,7 +37,7 @@ def distinct_users_per_post_approx(spark: SparkSession, tables_dir: str, lg_k: i
 
 def daily_user_sketches(feed: DataFrame, lg_k: int = DAY_LG_K) -> DataFrame:
     """One mergeable distinct-user sketch per UTC day of a counting time."""
-    t = counting_seconds(F.col("time"))
+    t = calendar_seconds(F.col("time"))
     rows = feed.filter(usable("user_id") & t.isNotNull()).withColumn("day", utc_day(t))
     return rows.groupBy("day").agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
 

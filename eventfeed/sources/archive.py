@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from eventfeed.functions.messages import decode_utf8
 
-#: Most repeated keys a table may have for copies to be dropped by broadcast.
-MAX_REPEATED_KEYS = 1_000_000
-
 #: Columns that identify one queue record.
 RECORD_KEY = ("topic", "partition", "offset")
 
@@ -48,49 +45,26 @@ def with_min_partitions(df: DataFrame, min_partitions: int | None = None) -> Dat
     return df.repartition(floor)
 
 
-def without_copies(table: DataFrame, key: tuple[str, ...], max_repeated: int = MAX_REPEATED_KEYS) -> DataFrame:
-    """Rows of a Parquet table with repeated copies of a key dropped, rows never shuffled.
-
-    Copies are identical rows, so any one may stay. Only key columns are
-    shuffled to find keys that occur more than once; if there are none the table
-    is returned as it is. Otherwise, for each repeated key the copy at the
-    smallest (file, row position) is chosen from a key-only pass, and the full
-    scan keeps a row unless its key is repeated and it is not the chosen copy:
-    a broadcast join against a table whose size was just counted. Beyond
-    ``max_repeated`` keys it falls back to a full-row distinct.
-    """
-    repeated = (table.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > 1).select(*key))
-    n = repeated.limit(max_repeated + 1).count()
-    if n == 0:
-        return table
-    if n > max_repeated:
-        return table.distinct()
-    located = table.select("*", F.col("_metadata.file_path").alias("_file"),
-                           F.col("_metadata.row_index").alias("_row"))
-    chosen = (located.select(*key, "_file", "_row").join(F.broadcast(repeated), list(key), "left_semi")
-              .groupBy(*key).agg(F.min(F.struct("_file", "_row")).alias("_keep")))
-    joined = located.join(F.broadcast(chosen), list(key), "left")
-    is_kept = (F.col("_keep._file") == F.col("_file")) & (F.col("_keep._row") == F.col("_row"))
-    return joined.filter(F.col("_keep").isNull() | is_kept).select(*table.columns)
-
-
 def read_topic_records(spark: SparkSession, tables_dir: str, min_partitions: int | None = None) -> DataFrame:
     """The archived queue records as stored (copies included), spread over at least ``min_partitions`` tasks."""
     return with_min_partitions(read_table(spark, tables_dir, "topic_records"), min_partitions)
 
 
 def read_unique_records(spark: SparkSession, tables_dir: str, min_partitions: int | None = None) -> DataFrame:
-    """The archived queue records, each (topic, partition, offset) once; see :func:`without_copies`."""
-    unique = without_copies(read_table(spark, tables_dir, "topic_records"), RECORD_KEY)
-    return with_min_partitions(unique, min_partitions)
+    """The archived queue records, each (topic, partition, offset) once, without their keys.
+
+    Copies of a record are identical rows, so one distinct drops them at any size.
+    Filters on the payload move below it, so only records that a job wants are shuffled.
+    """
+    records = read_topic_records(spark, tables_dir, min_partitions)
+    return records.select(*RECORD_KEY, "timestamp", "value").distinct()
 
 
 def messages(records: DataFrame) -> DataFrame:
     """Record id, broker timestamp and the payload decoded as UTF-8 text (``message``).
 
     Works on batch and streaming record frames alike; repeated archive rows are
-    not removed here (see :func:`without_copies` and :func:`distinct_records`).
+    not removed here (see :func:`read_unique_records` and :func:`distinct_records`).
     """
     return records.select(
         "topic", "partition", "offset", "timestamp", decode_utf8(F.col("value")).alias("message")

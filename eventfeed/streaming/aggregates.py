@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfeed.functions.times import counting_seconds
+from eventfeed.functions.times import calendar_seconds
 from eventfeed.operators.events import FEED_COLUMNS, feed_events
 from eventfeed.plans.metrics import is_apply, is_click, usable
 from eventfeed.sources.archive import messages, table_path
@@ -28,7 +28,7 @@ def _feed_stream(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataF
 
 
 def _event_time(feed: DataFrame) -> DataFrame:
-    seconds = counting_seconds(F.col("time"))
+    seconds = calendar_seconds(F.col("time"))
     return feed.withColumn("event_time", F.timestamp_seconds(seconds)).filter(F.col("event_time").isNotNull())
 
 
@@ -70,7 +70,7 @@ def windowed_counts_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "windowed_counts_complete")
     table = f"{run}/table"
-    events = _feed_stream(spark, tables_dir).withColumn("_t", counting_seconds(F.col("time")))
+    events = _feed_stream(spark, tables_dir).withColumn("_t", calendar_seconds(F.col("time")))
     start = F.timestamp_seconds(F.floor(F.col("_t") / WINDOW_SECONDS) * WINDOW_SECONDS)
     counts = events.filter(F.col("_t").isNotNull()).groupBy(start.alias("window_start"), "click_or_apply").agg(
         F.count(F.lit(1)).alias("events"))

@@ -31,7 +31,14 @@ MESSAGE_CASES = [
     ('{"note":"request_body"}', []),
     ('{"__action":"INSERT", oops', []),
     ('{"request_body":"device_token=a\\tb&dmuser=42&dmch=/p"}', [("a\tb", "42", "-", "click", "-")]),
-    ('{"__action":"INSERT","user_id":true,"post_id":1.5e3}', [("-", "true", "1500.0", "apply", None)]),
+    ('{"__action":"INSERT","user_id":1.50,"post_id":-0.0,"create_at": 7 }', [("-", "1.50", "-0.0", "apply", "7")]),
+    ('{"__action":"INSERT","user_id":1}{"x":2}', []),
+    ('{"__action":"INSERT","user_id":1} ]', []),
+    ('{"__action":"INSERT","user_id":NaN}', []),
+    ('{"request_body":123}', []),
+    ('{"request_body":true}', []),
+    ('{"request_body":{"a":"b"}}', []),
+    ('{"__action":"INSERT","user_id":true,"post_id":1.5e3}', [("-", "true", "1.5e3", "apply", None)]),
     ('{"__action":"INSERT","data":[{"user_id":1}]}', [("-", None, None, "apply", None)]),
     ("{'__action':'INSERT'}", []),
     ("", []),
@@ -61,6 +68,12 @@ def test_rejects_and_fail_option(spark):
         (idx['{"note":"request_body"}'], "click", "no_body"),
         (idx['{"__action":"INSERT", oops'], "apply", "invalid_json"),
         (idx["{'__action':'INSERT'}"], "apply", "invalid_json"),
+        (idx['{"__action":"INSERT","user_id":1}{"x":2}'], "apply", "invalid_json"),
+        (idx['{"__action":"INSERT","user_id":1} ]'], "apply", "invalid_json"),
+        (idx['{"__action":"INSERT","user_id":NaN}'], "apply", "invalid_json"),
+        (idx['{"request_body":123}'], "click", "no_body"),
+        (idx['{"request_body":true}'], "click", "no_body"),
+        (idx['{"request_body":{"a":"b"}}'], "click", "no_body"),
     }
     with pytest.raises(RejectedMessages):
         fail_on_rejects(message_rejects(df))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import random
 import itertools
 import re
 
@@ -78,11 +79,12 @@ def test_components_match_union_find(spark, small_tables):
     assert got == {n: find(n) for n in parent}
 
 
-def test_chain_components_converge(spark):
-    # A long made-up chain needs many label-propagation rounds without jumping.
-    edges = spark.createDataFrame([(f"n{i:03d}", f"n{i + 1:03d}") for i in range(60)], "src string, dst string")
-    got = {r.component for r in graph.connected_components(edges).collect()}
-    assert got == {"n000"}
+def test_chain_in_random_order_is_one_component(spark):
+    names = [f"n{i:04d}" for i in range(700)]  # made-up nodes
+    random.Random(1).shuffle(names)
+    edges = spark.createDataFrame([*zip(names, names[1:]), ("x", "y"), ("z", "z")], "src string, dst string")
+    got = {r.node: r.component for r in graph.connected_components(edges).collect()}
+    assert got == {**{n: "n0000" for n in names}, "x": "x", "y": "x", "z": "z"}
 
 
 def test_post_rank_matches_dense_solution(spark, small_tables):

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from eventfeed.functions.times import counting_seconds, epoch_text
+from eventfeed.functions.times import calendar_seconds, counting_seconds, epoch_text
+from eventfeed.plans.metrics import utc_day, utc_floor
 
 # (input, UTC, Asia/Shanghai)
 CASES = [
@@ -49,3 +50,12 @@ def test_counting_seconds(spark):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r[0] for r in df.select(counting_seconds(F.col("t"))).collect()]
     assert got == [0, -5, 123456789012345678, None, None, None, None, None, None, None]
+
+
+def test_times_outside_the_calendar_are_null_and_leading_zeros_dont_count(spark):
+    df = spark.createDataFrame([("12345678901234",), ("123456789012345678",), ("1704067200",)], "t string")
+    got = [r[0] for r in df.select(utc_floor(calendar_seconds(F.col("t")), 3600).cast("long")).collect()]
+    assert got == [None, None, 1704067200]
+    assert [r[0] for r in df.select(utc_day(calendar_seconds(F.col("t"))).cast("string")).collect()] == [None, None, "2024-01-01"]
+    padded = spark.createDataFrame([("0000002024-01-01 00:00:00",)], "t string").select(epoch_text(F.col("t")))
+    assert padded.first()[0] == "1704067200"
