@@ -25,7 +25,7 @@ from eventfeed.llm.words import map_batches
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
-CACHED_CHUNKS, CACHED_PAIRS = 700_000, 1_000_000
+CACHED_CHUNKS, CACHED_PAIRS = 300_000, 300_000
 #: Rows whose ids are held in Python at a time.
 ROWS_AT_ONCE = 500
 

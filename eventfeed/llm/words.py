@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 #: Odd multiplier of the polynomial that joins word hashes to a hash of their sequence.
 SEQUENCE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-CACHED_WORDS = 250_000
+CACHED_WORDS = 150_000
 #: Rows that a task works on at a time, which bounds what it holds of long texts.
 ROWS_AT_ONCE = 2_000
 
@@ -90,6 +90,7 @@ def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterab
         for columns in task(parts):
             types = types or _arrow_types(schema)
             yield pa.RecordBatch.from_arrays([pa.array(columns[n], type=t) for n, t in zip(names, types)], names=names)
+        pa.default_memory_pool().release_unused()  # the worker lives on, for other tasks
 
     return df.mapInArrow(run, schema)
 
