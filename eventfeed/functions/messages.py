@@ -19,14 +19,16 @@ CHANGE_MARKER = "__action"
 INSERT_MARKER = "INSERT"
 
 #: Top-level message fields the feed reads, all as text. Numbers stay as they were
-#: written and booleans become ``true``/``false``; the last duplicate wins. The
-#: request body only counts if it is a JSON string.
+#: written and booleans become ``true``/``false``; the last duplicate wins.
 FEED_FIELDS = ("request_body", "user_id", "post_id", "create_at")
-STRING_FIELDS = ("request_body",)
+
+#: Fields that only count with a value of one type. Those of the string fields whose
+#: digits are kept (see below) may be numbers too.
+TYPED_FIELDS = {"request_body": "STRING", "__table": "STRING", "id": "STRING", "__action": "STRING", "__ts": "BIGINT"}
 
 #: A number after the name of a field whose digits are kept. Quotes inside JSON
 #: strings are escaped, so this can't match within one.
-WRITTEN_NUMBER = (r'("(?:user_id|post_id|create_at)"[ \t\r\n]*:[ \t\r\n]*)'
+WRITTEN_NUMBER = (r'("(?:user_id|post_id|create_at|status|id|__table|__action)"[ \t\r\n]*:[ \t\r\n]*)'
                   r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r\n]*[,}])")
 
 #: JSON reader options: strict quoting and numbers; text that can't be parsed gives null.
@@ -58,7 +60,7 @@ def json_fields(message: Column, fields: tuple[str, ...] = FEED_FIELDS) -> Colum
     first of two elements of an array: text after the object then breaks the array
     or adds to it.
     """
-    kinds = ", ".join(f"`{f}`: {'variant' if f in STRING_FIELDS else 'string'}" for f in fields)
+    kinds = ", ".join(f"`{f}`: {'variant' if f in TYPED_FIELDS else 'string'}" for f in fields)
     text = F.when(is_change(message), F.regexp_replace(message, WRITTEN_NUMBER, '$1"$2"')).otherwise(message)
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"1"}]')), f"array<struct<{kinds}, `_end`: string>>", JSON_OPTIONS)
     whole = lambda found: (F.size(found) == 2) & (F.get(found, F.lit(1))["_end"] == "1")
@@ -68,7 +70,8 @@ def json_fields(message: Column, fields: tuple[str, ...] = FEED_FIELDS) -> Colum
 
 
 def _text(value: Column, field: str) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) if field in STRING_FIELDS else value
+    kind = TYPED_FIELDS.get(field)
+    return F.when(F.schema_of_variant(value) == kind, value.cast("string")) if kind else value
 
 
 def is_json_object(parsed: Column) -> Column:

@@ -16,5 +16,5 @@ def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     returned unmarked and the join shuffles both sides on the key; adaptive
     execution then splits any skewed key.
     """
-    n = small.limit(max_rows + 1).count()
+    n = small.count()
     return F.broadcast(small) if n <= max_rows else small

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventfeed.functions.times import calendar_seconds, utc_day
 from eventfeed.operators import events as E
 from eventfeed.operators.rejects import REJECT_COLUMNS, fail_on_rejects, message_rejects, write_rejects
 from eventfeed.plans.messages import archive_messages
 from eventfeed.sources.archive import RECORD_KEY, distinct_records, with_min_partitions
 from eventfeed.sources.files import landed_messages, read_landed_lines
-from eventfeed.sources.positions import read_start_positions, records_from_positions
+from eventfeed.sources.positions import read_start_positions, records_before_positions, records_from_positions
+from eventfeed.streaming.workspace import new_run_dir
 
 
 def feed_from_messages(msgs: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -40,14 +42,14 @@ def behavior_feed(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> Data
 def dedup_feed(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """Feed in which a payload redelivered within a topic is processed once.
 
-    Only routed messages take part in the de-dup shuffle, keyed on the exact
-    (topic, message) text; map-side partial aggregation collapses a hot
-    repeated payload before it is shuffled.
+    Messages are parsed first, so that only compact events with a digest of their
+    message are shuffled. Those of equal messages are equal too, and map-side
+    partial aggregation collapses a hot repeated payload.
     """
     msgs = archive_messages(spark, tables_dir)
     routed = msgs.filter(F.col("message").contains("request_body") | F.col("message").contains("__action"))
-    unique = routed.select("topic", "message").dropDuplicates(["topic", "message"])
-    return E.feed_events(unique, tz).select(*E.FEED_COLUMNS)
+    events = E.feed_events(routed.select("topic", F.sha2("message", 256).alias("digest"), "message"), tz)
+    return events.distinct().select(*E.FEED_COLUMNS)
 
 
 def feed_from_positions(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
@@ -66,6 +68,30 @@ def feed_from_files(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> Da
     return E.feed_events(lines, tz).distinct().select(*E.FEED_COLUMNS)
 
 
+def load_feed_days(msgs: DataFrame, table: str, load: str, tz: str = "UTC") -> None:
+    """Write the events of ``msgs`` to a table split by event day, as the load named ``load``.
+
+    Each load has a folder of its own within a day and replaces only those it writes
+    to. So late events join their day, other days stay untouched, and a load that
+    is repeated over the same records changes nothing.
+    """
+    day = utc_day(calendar_seconds(F.col("time")))
+    events = feed_from_messages(msgs, tz).withColumn("day", day).withColumn("load", F.lit(load))
+    (events.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "load").parquet(table))
+
+
+def daily_feed_table(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+    """The feed in a table by event day: what stored positions say was read, then the rest, loaded twice."""
+    msgs, positions = archive_messages(spark, tables_dir), read_start_positions(spark, tables_dir)
+    table = f"{new_run_dir(spark, 'daily_feed_table')}/feed"
+    load_feed_days(records_before_positions(msgs, positions), table, "before", tz)
+    for _ in range(2):
+        load_feed_days(records_from_positions(msgs, positions), table, "after", tz)
+    columns = ", ".join(f"{c} string" for c in E.FEED_COLUMNS)
+    return spark.read.schema(f"{columns}, day date, load string").parquet(table).drop("load")
+
+
 def feed_json_messages(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """The feed serialised as one JSON object per event, null fields left out."""
     return E.feed_json(behavior_feed(spark, tables_dir, tz))

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from eventfeed.operators import events as E
 from eventfeed.operators import parsing as P
-from eventfeed.operators.rejects import REJECT_COLUMNS, message_rejects
+from eventfeed.operators.rejects import REJECT_COLUMNS, fail_on_rejects, message_rejects, write_rejects
 from eventfeed.sources.archive import RECORD_KEY, distinct_records, messages, read_topic_records, read_unique_records
+from eventfeed.streaming.workspace import new_run_dir
 
 
 # Reference SQL (DuckDB) for the routed message views, over the raw tables.
@@ -137,7 +138,14 @@ def epoch_time_table(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> D
     return distinct_records(P.epoch_times(P.request_bodies(_ids(archive_messages(spark, tables_dir))), tz))
 
 
-def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Routed messages that cannot be parsed, per branch, with the reason."""
-    rejects = message_rejects(_ids(unique_messages(spark, tables_dir)))
-    return rejects.select(*RECORD_KEY, *REJECT_COLUMNS)
+def rejected_messages(spark: SparkSession, tables_dir: str, fail: bool = False) -> DataFrame:
+    """Routed messages that cannot be parsed, per branch, with the reason, written apart from the feed.
+
+    With ``fail``, the job stops instead when there are any.
+    """
+    rejects = message_rejects(messages(read_topic_records(spark, tables_dir)).drop("timestamp")).select(*RECORD_KEY, *REJECT_COLUMNS)
+    if fail:
+        fail_on_rejects(rejects)
+    path = f"{new_run_dir(spark, 'message_rejects')}/rejects"
+    write_rejects(distinct_records(rejects, ("branch",)), path)
+    return spark.read.parquet(path)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventfeed.functions.params import MISSING
-from eventfeed.functions.times import calendar_seconds, counting_seconds
+from eventfeed.functions.times import calendar_seconds, counting_seconds, utc_day
 from eventfeed.operators.events import app_events
 from eventfeed.plans.feed import behavior_feed
 from eventfeed.plans.messages import app_event_table, archive_messages
@@ -37,11 +37,6 @@ def is_apply() -> Column:
     return F.col("click_or_apply") == "apply"
 
 
-def utc_day(seconds: Column) -> Column:
-    """UTC calendar date of epoch seconds."""
-    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
-
-
 def utc_floor(seconds: Column, width: int) -> Column:
     """Epoch seconds floored to a multiple of ``width``, as a timestamp."""
     return F.timestamp_seconds(F.floor(seconds / width) * width)
@@ -85,6 +80,20 @@ def user_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users of each first active day are active again so many days later.
+
+    Events shrink to one row per user and active day before anything is ranked.
+    """
+    t = calendar_seconds(F.col("time"))
+    feed = behavior_feed(spark, tables_dir).select("user_id", t.alias("_t")).filter(usable("user_id") & F.col("_t").isNotNull())
+    active = feed.select("user_id", utc_day(F.col("_t")).alias("day")).distinct()
+    cohort = active.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
+    counts = cohort.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_after")).agg(F.count(F.lit(1)).alias("users"))
+    whole = F.max(F.when(F.col("days_after") == 0, F.col("users"))).over(Window.partitionBy("cohort_day"))
+    return counts.withColumn("cohort_users", whole).withColumn("share", F.col("users") / F.col("cohort_users"))
+
+
 def hourly_feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per UTC hour of event time and kind; unreadable times form the null hour."""
     feed = behavior_feed(spark, tables_dir)

@@ -20,19 +20,47 @@ from pyspark.sql import functions as F
 from eventfeed.functions.times import calendar_seconds
 from eventfeed.plans.feed import behavior_feed
 from eventfeed.plans.metrics import app_event_table_with_broker_time, is_click, usable, utc_day
-from eventfeed.streaming.workspace import checkpointed
+from eventfeed.streaming.workspace import checkpointed, new_run_dir
 
 #: Sketch sizes: 2**12 registers (about 1.6% error) per post, 2**14 (0.8%) per day.
 POST_LG_K = 12
 DAY_LG_K = 14
 QUANTILE_ACCURACY = 10_000
+#: Estimates up to this many users are those of sketches that still hold each user's hash.
+SMALL_POST = 200
 
 
 def distinct_users_per_post_approx(spark: SparkSession, tables_dir: str, lg_k: int = POST_LG_K) -> DataFrame:
     """Estimated distinct users who clicked or applied to each post."""
     feed = behavior_feed(spark, tables_dir).filter(usable("post_id") & usable("user_id"))
-    sketches = feed.groupBy("post_id").agg(F.hll_sketch_agg("user_id", lg_k).alias("_s"))
-    return sketches.select("post_id", F.hll_sketch_estimate("_s").alias("users"))
+    salted = F.concat(F.lit("+"), "user_id")
+    sketches = feed.groupBy("post_id").agg(F.hll_sketch_agg("user_id", lg_k).alias("_s"), F.hll_sketch_agg(salted, lg_k).alias("_s2"))
+    users, other = F.hll_sketch_estimate("_s"), F.hll_sketch_estimate("_s2")
+    # Small sketches only err where two users share a hash, which both hardly ever do.
+    return sketches.select("post_id", F.when(users <= SMALL_POST, F.greatest(users, other)).otherwise(users).alias("users"))
+
+
+def post_daily_user_sketches(spark: SparkSession, tables_dir: str, lg_k: int = POST_LG_K) -> DataFrame:
+    """Distinct users of each post by day, week (from Monday) and month.
+
+    One sketch per post and UTC day is stored; the longer periods merge the stored
+    sketches and read no events.
+    """
+    t = calendar_seconds(F.col("time"))
+    feed = behavior_feed(spark, tables_dir).select("post_id", "user_id", t.alias("_t"))
+    rows = feed.filter(usable("post_id") & usable("user_id") & F.col("_t").isNotNull())
+    store = f"{new_run_dir(spark, 'post_daily_user_sketches')}/sketches"
+    (rows.groupBy("post_id", utc_day(F.col("_t")).alias("day")).agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
+     .write.parquet(store))
+    return reach_by_period(spark.read.parquet(store))
+
+
+def reach_by_period(sketches: DataFrame) -> DataFrame:
+    """``post_id, period, period_start, users`` from one stored sketch per ``post_id`` and ``day``."""
+    periods = F.array(*(F.struct(F.lit(p).alias("period"), F.trunc("day", p).alias("period_start")) for p in ("week", "month")),
+                      F.struct(F.lit("day").alias("period"), F.col("day").alias("period_start")))
+    return (sketches.select("post_id", "sketch", F.inline(periods)).groupBy("post_id", "period", "period_start")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users")))
 
 
 def daily_user_sketches(feed: DataFrame, lg_k: int = DAY_LG_K) -> DataFrame:

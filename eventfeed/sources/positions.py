@@ -33,6 +33,12 @@ def records_from_positions(records: DataFrame, positions: DataFrame) -> DataFram
     return joined.filter(keep).drop("until_offset")
 
 
+def records_before_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """The records that :func:`records_from_positions` leaves out: those already read."""
+    pos = broadcast_if_small(positions.select(*POSITION_COLUMNS))
+    return records.join(pos, ["topic", "partition"]).filter("offset < until_offset").drop("until_offset")
+
+
 def write_positions(positions: DataFrame, path: str) -> None:
     """Write a positions table (a new version; the previous one is left untouched)."""
     positions.select(*POSITION_COLUMNS).write.mode("errorifexists").parquet(path)

@@ -16,6 +16,7 @@ from eventfeed.functions.params import java_split
 from eventfeed.operators.events import APP_EVENT_COLUMNS
 from eventfeed.plans.messages import app_event_table
 from eventfeed.sources.archive import read_table, with_min_partitions
+from eventfeed.streaming.workspace import checkpointed, new_run_dir
 
 TAB = "\t"
 
@@ -85,8 +86,10 @@ def quarantine_bad_lines(lines: DataFrame, folder: str) -> None:
 
 
 def exported_app_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every archived app log exported as a tab-terminated six-field line."""
-    return app_events_to_tsv(app_event_table(spark, tables_dir))
+    """Every archived app log exported to text files, as a tab-terminated six-field line. Returns the lines."""
+    lines = checkpointed(app_events_to_tsv(app_event_table(spark, tables_dir)))
+    write_tsv(lines, f"{new_run_dir(spark, 'app_events_to_tsv')}/lines")
+    return lines
 
 
 def loaded_app_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,6 +98,7 @@ def loaded_app_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tsv_line_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many exported lines are ok, empty, short, long or unterminated."""
+    """How many exported lines are ok, empty, short, long or unterminated. All but the first are stored apart."""
     lines = read_table(spark, tables_dir, "app_event_tsv")
+    quarantine_bad_lines(lines, f"{new_run_dir(spark, 'tsv_line_check')}/rejects")
     return tsv_line_status(lines).groupBy("status").agg(F.count(F.lit(1)).alias("lines"))

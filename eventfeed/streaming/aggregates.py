@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventfeed.functions.times import calendar_seconds
 from eventfeed.operators.events import FEED_COLUMNS, feed_events
@@ -32,16 +33,17 @@ def _event_time(feed: DataFrame) -> DataFrame:
     return feed.withColumn("event_time", F.timestamp_seconds(seconds)).filter(F.col("event_time").isNotNull())
 
 
-def _latest_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The newest ``v=<batch id>`` version of a versioned table, optionally older than ``before``."""
-    try:
-        versions = spark.read.parquet(table).select("v").distinct()
-    except Exception:  # no version written yet
-        return None
-    if before is not None:
-        versions = versions.filter(F.col("v") < before)
-    newest = versions.agg(F.max("v")).first()[0]
-    return None if newest is None else spark.read.parquet(f"{table}/v={newest}")
+def _write_version(table: str, version: int, rows: DataFrame) -> None:
+    rows.write.mode("overwrite").parquet(f"{table}/v={version}")
+
+
+def _new_versioned_table(spark: SparkSession, table: str, schema: StructType) -> None:
+    """An empty first version, so that the table can always be read and a failing read is an error."""
+    _write_version(table, -1, spark.createDataFrame([], schema))
+
+
+def _read_versions(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(StructType([*schema.fields, StructField("v", LongType())])).parquet(table)
 
 
 def windowed_counts_stream(spark: SparkSession, tables_dir: str, watermark: str = "1 hour") -> DataFrame:
@@ -75,27 +77,26 @@ def windowed_counts_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = events.filter(F.col("_t").isNotNull()).groupBy(start.alias("window_start"), "click_or_apply").agg(
         F.count(F.lit(1)).alias("events"))
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-
-    (counts.writeStream.outputMode("complete").foreachBatch(replace)
+    _new_versioned_table(spark, table, counts.schema)
+    (counts.writeStream.outputMode("complete").foreachBatch(lambda batch, batch_id: _write_version(table, batch_id, batch))
      .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start().awaitTermination())
-    return _latest_version(spark, table)
+    versions = _read_versions(spark, table, counts.schema)
+    newest = versions.agg(F.max("v")).first()[0]
+    return versions.filter(F.col("v").eqNullSafe(F.lit(newest))).drop("v")
 
 
-def upsert_by_key(current: DataFrame | None, changed: DataFrame, key: list[str]) -> DataFrame:
-    """``current`` with the rows of ``changed`` replacing (or adding) rows of the same key."""
-    if current is None:
-        return changed
-    return current.join(changed.select(*key), key, "left_anti").unionByName(changed)
+def newest_post_counts(versions: DataFrame) -> DataFrame:
+    """The counts that the last batch to change a post wrote for it."""
+    newest = F.max(F.struct("v", "clicks", "applies")).alias("_n")
+    return versions.groupBy("post_id").agg(newest).select("post_id", "_n.clicks", "_n.applies")
 
 
 def post_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running clicks and applies per post, upserted into a serving table each batch.
+    """Running clicks and applies per post in a serving table that each batch adds to.
 
-    The stream's update output carries each changed post's new totals, so the
-    upsert is idempotent: a batch replayed after a failure rewrites the same
-    version from the same previous one.
+    A batch writes the new totals of the posts it changed, under its own number, so
+    one that is replayed after a failure replaces its own rows. Readers take each
+    post's newest row.
     """
     run = new_run_dir(spark, "post_counts_stream")
     table = f"{run}/serving"
@@ -104,33 +105,23 @@ def post_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(is_click(), 1)).alias("clicks"),
         F.count(F.when(is_apply(), 1)).alias("applies"),
     )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = _latest_version(spark, table, before=batch_id)
-        if previous is not None:
-            previous = previous.select("post_id", "clicks", "applies")
-        merged = upsert_by_key(previous, batch, ["post_id"])
-        merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-
-    (counts.writeStream.outputMode("update").foreachBatch(upsert)
+    _new_versioned_table(spark, table, counts.schema)
+    (counts.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: _write_version(table, batch_id, batch))
      .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start().awaitTermination())
-    latest = _latest_version(spark, table)
-    if latest is None:
-        return spark.createDataFrame([], "post_id string, clicks bigint, applies bigint")
-    return latest.select("post_id", "clicks", "applies")
+    return newest_post_counts(_read_versions(spark, table, counts.schema))
 
 
 def dedup_feed_stream(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """Streaming feed in which a payload redelivered within a topic is processed once.
 
-    The state remembers every routed (topic, message) it has seen, without a
-    time limit; noise never enters it.
+    The state remembers a digest of every message that gave an event, without a
+    time limit; neither texts nor noise enter it.
     """
     run = new_run_dir(spark, "dedup_feed_stream")
     msgs = messages(archive_stream(spark, table_path(tables_dir, "topic_records")))
     routed = msgs.filter(F.col("message").contains("request_body") | F.col("message").contains("__action"))
-    unique = routed.select("topic", "message").dropDuplicates(["topic", "message"])
-    feed = feed_events(unique, tz).select(*FEED_COLUMNS)
+    events = feed_events(routed.select("topic", F.sha2("message", 256).alias("digest"), "message"), tz)
+    feed = events.dropDuplicates(["topic", "digest", "click_or_apply"]).select(*FEED_COLUMNS)
     (feed.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{run}/checkpoint")
      .trigger(availableNow=True).start(f"{run}/sink").awaitTermination())
     return spark.read.schema(feed.schema).parquet(f"{run}/sink")

@@ -64,8 +64,10 @@ def test_kafka_option_builders():
     assert exact_glob("/a/b/topic_records.parquet") == "/a/b/{topic_records.parquet}"
 
 
-def test_upsert_by_key(spark):
-    current = spark.createDataFrame([("a", 1, 0), ("b", 2, 1)], "post_id string, clicks long, applies long")
-    changed = spark.createDataFrame([("b", 5, 1), ("c", 1, 0)], "post_id string, clicks long, applies long")
-    got = collections.Counter(tuple(r) for r in aggregates.upsert_by_key(current, changed, ["post_id"]).collect())
-    assert got == collections.Counter([("a", 1, 0), ("b", 5, 1), ("c", 1, 0)])
+def test_newest_post_counts(spark):
+    versions = spark.createDataFrame([("a", 1, 0, 0), ("b", 2, 1, 0), ("a", 3, 1, 2), ("a", 2, 0, 1)], "post_id string, clicks long, applies long, v long")
+    assert bag(aggregates.newest_post_counts(versions).collect()) == bag([("a", 3, 1), ("b", 2, 1)])
+
+
+def test_partitions_without_position_start_at_the_earliest_offset():
+    assert starting_offsets_json([("t", 0, 7)], [("t", 0), ("t", 1), ("u", 0)]) == '{"t": {"0": 7, "1": -2}, "u": {"0": -2}}'
