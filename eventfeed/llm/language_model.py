@@ -1,13 +1,15 @@
 """Scores of texts under a probabilistic suffix tree over words.
 
-The tree holds contexts of different lengths: words that came before, the latest
-first. A context stays only if the words after it differ clearly from those after
-the next shorter context. A word is scored in the longest context that the tree
+The tree holds contexts of different lengths: one to three words that came before.
+A context stays only if the words after it differ clearly from those after the
+next shorter context. A word is scored in the longest context that the tree
 holds, where chances are smoothed with those of the shorter ones, down to single
 words and an event for all words never seen.
 
-Every bound is a share of all training words, so the tree has a greatest size
-whatever the corpus, while the counts of single words stay in Spark and grow with it.
+Any word can be part of a context. The tree is a table keyed by the hash of a
+sequence of words (a gram), and grows with the corpus. The log chance of a text is
+a sum over all its grams: a context adds what it leaves to shorter ones, and a word
+after its context adds what it gains over that. So a text is scored by one join.
 """
 
 from __future__ import annotations
@@ -20,86 +22,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfeed.llm.words import distinct_rows, map_batches, text_bytes, word_hashes
+from eventfeed.llm.words import map_batches, sequence_hashes, text_bytes, word_hashes
 from eventfeed.streaming.workspace import checkpointed
 
-#: Shares of all training words from which on a word, or a word after a context, is held in the tree: 1,000,000 at most.
-WORD_SHARE = 1e-6
-#: The share from which on a word can be part of a context: 1,000 at most.
-CONTEXT_SHARE = 1e-3
+#: The share of all training words from which on a gram goes to every task instead of through the join: 1,000,000 of a length at most.
+COMMON_SHARE = 1e-6
 DEPTH = 3
 DISCOUNT = 0.75
 END = np.uint64(0x5851F42D4C957F2D)  # the token after a text's last word
-BITS = np.int64(21)
+#: Size of the table that says whether a gram can be a known one. If it fills up, more rows go through shuffles; results stay the same.
+SLOT_BITS = 28
 
 
-class Root(NamedTuple):
-    """Single words: totals over the training texts, and the frequent words with their counts."""
+class Totals(NamedTuple):
+    """Single words of the training texts: how many, how many different ones, and the discount on their counts."""
 
     total: int
     distinct: int
     discount: float
-    words: np.ndarray
-    counts: np.ndarray
-
-    def chance(self, counts: np.ndarray) -> np.ndarray:
-        """The chance of words by their counts; 0 stands for the event of a word never seen."""
-        if not self.total:
-            return np.ones(len(counts))
-        return np.where(counts > 0, np.maximum(counts - self.discount, 0.01), self.discount * self.distinct) / self.total
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of each word among the frequent ones, or -1."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
-
-
-class SuffixTree(NamedTuple):
-    """Contexts as states: 0 is the empty one, and an older word leads from a state to a longer context.
-
-    ``steps`` and ``entries`` are sorted keys of a state and a word; ``left`` is
-    what a state leaves to the next shorter context.
-    """
 
-    root: Root
-    steps: np.ndarray
-    states: np.ndarray
-    entries: np.ndarray
-    chances: np.ndarray
-    left: np.ndarray
-
-    def contexts(self, words: np.ndarray, starts: np.ndarray, depth: int) -> list[np.ndarray]:
-        """The state of each length from 1 to ``depth`` before every token; -1 where the tree has none."""
-        state, found = np.zeros(len(words), np.int64), []
-        for back in range(1, depth + 1):
-            older = np.full(len(words), -1)
-            older[back:] = words[:-back]
-            older[np.arange(len(words)) - starts < back] = -1
-            state = _look_up(self.steps, self.states, np.where((state >= 0) & (older >= 0), state << BITS | older, -1), -1)
-            found.append(state)
-        return found
-
-    def log_chances(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The log10 chance of each token; for one that isn't frequent, the factor on its chance as a single word."""
-        frequent = words >= 0
-        chance = np.where(frequent, self.root.chance(self.root.counts[words]) if len(self.root.counts) else 1.0, 1.0)
-        for state in self.contexts(words, starts, DEPTH):
-            inside = state >= 0
-            own = _look_up(self.entries, self.chances, np.where(inside & frequent, state << BITS | words, -1), 0.0)
-            chance = np.where(inside, own + self.left[state] * chance, chance)
-        return np.log10(chance)
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    result = np.full(len(wanted), missing, values.dtype)
-    asked = np.flatnonzero(wanted >= 0)
-    if len(keys) and len(asked):
-        at = np.minimum(np.searchsorted(keys, wanted[asked]), len(keys) - 1)
-        hit = keys[at] == wanted[asked]
-        result[asked[hit]] = values[at[hit]]
-    return result
+    @property
+    def never(self) -> float:
+        """The chance of the event of a word never seen."""
+        return self.discount * self.distinct / self.total if self.total else 1.0
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -112,104 +57,121 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts).astype(np.uint64), np.cumsum([0, *sizes])
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word, n``: how often each word (as a hash) occurs; ends of texts count as a word."""
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterable[dict]:
-        for b in batches:
-            if b.num_rows:
-                word, n = np.unique(_tokens(b)[0], return_counts=True)
-                yield {"word": word.view(np.int64), "n": n}
+def _grams(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the ``size`` tokens that end at each token; 0 for the first ones."""
+    return np.concatenate([np.zeros(min(size - 1, len(hashes)), np.uint64), sequence_hashes(hashes, size)])
 
-    return map_batches(docs.select("text"), task, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def _whole(bounds: np.ndarray, size: int) -> np.ndarray:
+    """The tokens with at least ``size`` - 1 others before them in their text."""
+    return np.flatnonzero(np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds)) >= size - 1)
 
-def frequent_words(counts: DataFrame) -> Root:
-    one = counts.agg(F.sum("n"), F.count("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    total, distinct, once, twice = (x or 0 for x in one)
-    rows = counts.filter(F.col("n") >= WORD_SHARE * total).toPandas()
-    words = rows["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    return Root(total, distinct, max(0.1, once / max(1, once + 2 * twice)), words[order], rows["n"].to_numpy(np.int64)[order])
 
+def known_slots(grams: DataFrame) -> np.ndarray:
+    """A table of bits by hash, of one size for any corpus, with those of all ``grams`` set."""
+    slot = F.shiftrightunsigned("gram", 64 - SLOT_BITS)
+    rows = grams.select(F.shiftrightunsigned(slot, 6).alias("at"), slot.bitwiseAND(63).cast("int").alias("bit")).groupBy("at").agg(
+        F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
+    slots = np.zeros(1 << (SLOT_BITS - 6), np.uint64)
+    slots[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return slots
 
-def grow_tree(docs: DataFrame, root: Root) -> SuffixTree:
-    """Add longer contexts level by level, each below a context that was kept."""
-    none = np.zeros(0, np.int64)
-    tree = SuffixTree(root, none, none, none, np.zeros(0), np.ones(1))
-    for depth in range(1, DEPTH + 1):
-        longer = _longer_contexts(docs, tree, depth)
-        grown = _kept_contexts(tree, longer, depth)
-        if len(grown.left) == len(tree.left):
-            break
-        tree = grown
-    return tree
 
+def _maybe_known(slots: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    slot = grams >> np.uint64(64 - SLOT_BITS)
+    return (slots[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-def _longer_contexts(docs: DataFrame, tree: SuffixTree, depth: int) -> DataFrame:
-    """``context, word, n, total``: the words after each context one longer than those kept last."""
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+
+def count_grams(docs: DataFrame, size: int, slots: np.ndarray | None = None) -> DataFrame:
+    """``gram, context, shorter, n``: how often each sequence of ``size`` tokens occurs.
+
+    ``context`` is the gram without its last token, ``shorter`` the one without its
+    first. ``slots`` has the grams of one token less that are frequent enough; a
+    gram can't be more frequent than its parts, so others are left out early.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(slots)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterable[dict]:
-        known = shared.value
-        common = np.append(known.root.counts >= CONTEXT_SHARE * known.root.total, False)
         for b in batches:
             if not b.num_rows:
                 continue
             hashes, bounds = _tokens(b)
-            words, starts = known.root.find(hashes), np.repeat(bounds[:-1], np.diff(bounds))
-            parent = known.contexts(words, starts, depth - 1)[-1] if depth > 1 else np.zeros(len(words), np.int64)
-            at = np.flatnonzero((parent >= 0) & (np.arange(len(words)) - starts >= depth))
-            at = at[common[words[at - depth]]]
-            context, word = parent[at] << BITS | words[at - depth], words[at]
-            one, n = distinct_rows(context, word)
-            yield {"context": context[one], "word": word[one], "n": n}
+            at, part = _whole(bounds, size), _grams(hashes, size - 1) if size > 1 else np.zeros(len(hashes), np.uint64)
+            if shared.value is not None:
+                known = _maybe_known(shared.value, part)
+                at = at[known[at] & known[at - 1]]
+            gram, one, n = np.unique(_grams(hashes, size)[at], return_index=True, return_counts=True)
+            last = at[one]
+            yield {"gram": gram.view(np.int64), "context": part[last - 1].view(np.int64), "shorter": part[last].view(np.int64), "n": n}
 
-    counted = checkpointed(map_batches(docs.select("text"), task, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n")))
-    totals = counted.groupBy("context").agg(F.sum("n").alias("total"))
-    return counted.filter((F.col("word") >= 0) & (F.col("n") >= max(2.0, WORD_SHARE * tree.root.total))).join(totals, "context")
+    rows = map_batches(docs.select("text"), task, "gram long, context long, shorter long, n long")
+    return rows.groupBy("gram").agg(F.any_value("context").alias("context"), F.any_value("shorter").alias("shorter"), F.sum("n").alias("n"))
 
 
-def _kept_contexts(tree: SuffixTree, longer: DataFrame, depth: int) -> SuffixTree:
-    """The tree with those contexts that pass the test of divergence.
+def word_totals(words: DataFrame) -> Totals:
+    one = words.agg(F.sum("n"), F.count("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    total, distinct, once, twice = (x or 0 for x in one)
+    return Totals(total, distinct, max(0.1, once / max(1, once + 2 * twice)))
+
+
+def grow_tree(docs: DataFrame, words: DataFrame, root: Totals) -> DataFrame:
+    """``gram, n, change``: what each gram adds to the log10 chance of a text, and how often it occurs in ``docs``.
+
+    Contexts are added level by level, each below a context that was kept.
+    """
+    least = max(2.0, COMMON_SHARE * root.total)
+    alone = F.greatest(F.col("n") - root.discount, F.lit(0.01)) / max(1, root.total)
+    changes = words.select("gram", "n", F.log10(alone).alias("change"))
+    counted = words.filter(F.col("n") >= least)
+    chances = counted.select(F.col("gram").alias("shorter"), alone.alias("below"))
+    for size in range(2, DEPTH + 2):
+        totals = counted.select(F.col("gram").alias("context"), F.col("n").alias("total"))
+        counted = checkpointed(count_grams(docs, size, known_slots(counted)).filter(F.col("n") >= least))
+        entries = checkpointed(_kept_entries(counted.join(chances, "shorter").join(totals, "context"), root))
+        chances = entries.select(F.col("gram").alias("shorter"), F.col("chance").alias("below"))
+        contexts = entries.groupBy("context").agg(F.any_value("total").alias("n"), F.log10(F.any_value("left")).alias("change"))
+        changes = changes.union(entries.select("gram", "n", F.log10(F.col("chance") / F.col("below") / F.col("left")))).union(contexts)
+    return changes.groupBy("gram").agg(F.max("n").alias("n"), F.sum("change").alias("change"))
+
+
+def _kept_entries(rows: DataFrame, root: Totals) -> DataFrame:
+    """The words after those contexts that pass the test of divergence, with their chances.
 
     The divergence from the shorter context, times the occurrences, is what the
     longer one gains in log likelihood; it must pay for the chances that it adds.
+    ``left`` is what a context leaves to the next shorter one.
     """
-    rows = longer.toPandas().sort_values(["context", "word"])
-    context, word, n, total = (rows[c].to_numpy(np.int64) for c in ("context", "word", "n", "total"))
-    if not len(rows):
-        return tree
-    known, first = np.unique(context, return_index=True)
-    size = np.diff(np.append(first, len(rows)))
-    shorter = tree.root.chance(tree.root.counts[word])
-    for state in _ancestors(tree, context >> BITS):
-        inside = state > 0
-        own = _look_up(tree.entries, tree.chances, np.where(inside, state << BITS | word, -1), 0.0)
-        shorter = np.where(inside, own + tree.left[state] * shorter, shorter)
-    rest = np.maximum(total[first] - np.add.reduceat(n, first), 0.5)
-    rest_shorter = np.maximum(1 - np.add.reduceat(shorter, first), 1e-9)
-    gain = np.add.reduceat(n * np.log(n / total / shorter), first) + rest * np.log(rest / total[first] / rest_shorter)
-    kept = gain > 0.5 * size * np.log(max(2, tree.root.total))
-    new = np.cumsum(kept) - 1 + len(tree.left)
-    inside = np.repeat(kept, size)
-    chances = (n - DISCOUNT) / total
-    left = 1 - np.add.reduceat(chances, first)
-    entries = np.concatenate([tree.entries, (np.repeat(new, size) << BITS | word)[inside]])
-    steps = np.concatenate([tree.steps, known[kept]])
-    by_step, by_entry = np.argsort(steps), np.argsort(entries)
-    return SuffixTree(tree.root, steps[by_step], np.concatenate([tree.states, new[kept]])[by_step], entries[by_entry],
-                      np.concatenate([tree.chances, chances[inside]])[by_entry], np.concatenate([tree.left, left[kept]]))
-
-
-def _ancestors(tree: SuffixTree, state: np.ndarray) -> list[np.ndarray]:
-    """Each state's shorter contexts and itself, the shortest first."""
-    parent = np.zeros(len(tree.left), np.int64)
-    parent[tree.states] = tree.steps >> BITS
-    chain = []
-    while (state > 0).any():
-        chain.insert(0, state)
-        state = parent[state]
-    return chain
+    rows = checkpointed(rows.select("gram", "context", "n", "total", "below"))
+    sums = rows.groupBy("context").agg(
+        F.any_value("total").alias("all"), F.count("n").alias("size"), F.sum("n").alias("held"), F.sum("below").alias("held_below"),
+        F.sum(F.expr("n * ln(n / total / below)")).alias("gain"))
+    rest = sums.withColumn("rest", F.expr("greatest(all - held, 0.5D)"))
+    kept = rest.filter(F.expr("gain + rest * ln(rest / all / greatest(1 - held_below, 1e-9D))") > 0.5 * np.log(max(2, root.total)) * F.col("size"))
+    left = kept.select("context", (1 - (F.col("held") - DISCOUNT * F.col("size")) / F.col("all")).alias("left"))
+    return rows.join(left, "context").withColumn("chance", (F.col("n") - DISCOUNT) / F.col("total") + F.col("left") * F.col("below"))
+
+
+class CommonGrams(NamedTuple):
+    """The most frequent grams, sorted, with their counts and changes; ``slots`` has all grams of the tree."""
+
+    grams: np.ndarray
+    counts: np.ndarray
+    changes: np.ndarray
+    slots: np.ndarray
+
+    def find(self, grams: np.ndarray) -> np.ndarray:
+        """The number of each gram, or -1."""
+        if not len(self.grams):
+            return np.full(len(grams), -1)
+        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        return np.where(self.grams[at] == grams, at, -1)
+
+
+def common_grams(tree: DataFrame, root: Totals) -> CommonGrams:
+    rows = tree.filter(F.col("n") >= COMMON_SHARE * root.total).toArrow()
+    grams = rows["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    return CommonGrams(grams[order], rows["n"].to_numpy()[order], rows["change"].to_numpy()[order], known_slots(tree))
 
 
 def score_documents(docs: DataFrame, held_out: str = "pmod(crc32(cast(coalesce(cast(doc_id AS string), '') AS binary)), 10) = 0") -> DataFrame:
@@ -223,44 +185,54 @@ def score_documents(docs: DataFrame, held_out: str = "pmod(crc32(cast(coalesce(c
     """
     marked = docs.select("doc_id", "text", F.expr(held_out).alias("held_out"))
     training = marked.filter("NOT held_out")
-    counts = checkpointed(count_words(training))
-    root = frequent_words(counts)
-    shared = docs.sparkSession.sparkContext.broadcast(grow_tree(training, root))
+    words = checkpointed(count_grams(training, 1).select("gram", "n"))
+    root = word_totals(words)
+    tree = checkpointed(grow_tree(training, words, root))
+    shared = docs.sparkSession.sparkContext.broadcast(common_grams(tree, root))
     scale = root.total + 0.1 * (root.distinct + 1)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterable[dict]:
-        tree = shared.value
+        common = shared.value
         for b in batches:
             if not b.num_rows:
                 continue
             hashes, bounds = _tokens(b)
-            words, sizes = tree.root.find(hashes), np.diff(bounds)
-            frequent = words >= 0
-            score = np.add.reduceat(tree.log_chances(words, np.repeat(bounds[:-1], sizes)), bounds[:-1])
-            held = tree.root.counts[words] if len(tree.root.counts) else np.zeros(len(words))
-            base = np.add.reduceat(np.where(frequent, np.log10((held + 0.1) / scale), 0.0), bounds[:-1])
-            known = np.add.reduceat(frequent.astype(np.int64), bounds[:-1])
-            ids = np.arange(b.num_rows)
-            rare = np.flatnonzero(~frequent)
-            holder = np.repeat(ids, sizes)[rare]
-            one, n = distinct_rows(holder, hashes[rare])
-            owner = np.concatenate([ids, holder[one]])
-            pad = np.zeros(len(n))
-            yield {"doc_id": b.column("doc_id").take(pa.array(owner)), "held_out": b.column("held_out").take(pa.array(owner)),
-                   "word": np.concatenate([hashes[bounds[:-1]], hashes[rare[one]]]).view(np.int64), "n": np.concatenate([0 * ids, n]),
-                   "tokens": np.concatenate([sizes, 0 * n]), "known": np.concatenate([known, 0 * n]),
+            sizes = np.diff(bounds)
+            row = np.repeat(np.arange(b.num_rows), sizes)
+            known, base, score = (np.zeros(b.num_rows) for _ in range(3))
+            owner, grams, is_word = [np.arange(b.num_rows)], [_grams(hashes, 1)[bounds[:-1]]], [np.full(b.num_rows, -1)]
+            for size in range(1, DEPTH + 2):
+                at = _whole(bounds, size)
+                gram = _grams(hashes, size)[at]
+                if size > 1:
+                    maybe = _maybe_known(common.slots, gram)
+                    at, gram = at[maybe], gram[maybe]
+                place = common.find(gram)
+                hit = place >= 0
+                holder, found = row[at], place[hit]
+                score += np.bincount(holder[hit], common.changes[found], b.num_rows)
+                if size == 1:
+                    known += np.bincount(holder[hit], minlength=b.num_rows)
+                    base += np.bincount(holder[hit], np.log10((common.counts[found] + 0.1) / scale), b.num_rows)
+                owner.append(holder[~hit])
+                grams.append(gram[~hit])
+                is_word.append(np.full(len(owner[-1]), int(size == 1)))
+            ids = pa.array(np.concatenate(owner))
+            pad = np.zeros(len(ids) - b.num_rows)
+            yield {"doc_id": b.column("doc_id").take(ids), "held_out": b.column("held_out").take(ids),
+                   "gram": np.concatenate(grams).view(np.int64), "is_word": np.concatenate(is_word),
+                   "tokens": np.concatenate([sizes, pad]).astype(np.int64), "known": np.concatenate([known, pad]).astype(np.int64),
                    "base": np.concatenate([base, pad]), "score": np.concatenate([score, pad])}
 
-    rows = map_batches(marked, task, "doc_id long, held_out boolean, word long, n long, tokens long, known long, base double, score double")
-    rare = counts.filter(F.col("n") < WORD_SHARE * root.total).select("word", F.col("n").alias("c"))
-    seen = F.coalesce("c", F.lit(0))
-    never = root.discount * root.distinct / root.total if root.total else 1.0
-    alone = F.when(seen > 0, F.greatest(seen - root.discount, F.lit(0.01)) / max(1, root.total)).otherwise(never)
-    return rows.join(rare, "word", "left").groupBy("doc_id", "held_out").agg(
-        F.sum("tokens").alias("n_tokens"), F.sum(F.col("known") + F.when(seen > 0, F.col("n")).otherwise(0)).alias("n_known"),
+    # Each row of docs gives one row with is_word -1 for its common grams, and one for each other gram: 1 for single words, 0 for longer ones.
+    rows = map_batches(marked, task, "doc_id long, held_out boolean, gram long, is_word int, tokens long, known long, base double, score double")
+    rare = tree.filter(F.col("n") < COMMON_SHARE * root.total).select("gram", "n", "change")
+    word, seen = F.col("is_word") == 1, F.coalesce("n", F.lit(0))
+    return rows.join(rare, "gram", "left").groupBy("doc_id", "held_out").agg(
+        F.sum("tokens").alias("n_tokens"), F.sum(F.col("known") + (word & (seen > 0)).cast("long")).alias("n_known"),
         F.lit(root.total).cast("long").alias("train_tokens"),
-        F.sum(F.col("base") + F.col("n") * F.log10((seen + 0.1) / scale)).alias("base_score"),
-        F.sum(F.col("score") + F.col("n") * F.log10(alone)).alias("score"))
+        F.sum(F.col("base") + F.when(word, F.log10((seen + 0.1) / scale)).otherwise(0.0)).alias("base_score"),
+        F.sum(F.col("score") + F.when(F.col("is_word") >= 0, F.coalesce("change", F.when(word, F.lit(float(np.log10(root.never)))), F.lit(0.0))).otherwise(0.0)).alias("score"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -156,6 +158,49 @@ def test_tree_beats_single_words_on_held_out_text(spark):
     assert empty == [] and got[1000].n_known == 1
 
 
+def _tree_scores(training: list[list[str]], texts: dict[int, list[str]]) -> dict[int, float]:
+    """The log10 chances of texts under the tree, worked out one context at a time."""
+    counts = Counter(tuple(t[i : i + k]) for t in training for k in range(1, 5) for i in range(len(t) - k + 1))
+    after = defaultdict(dict)
+    for gram, n in counts.items():
+        after[gram[:-1]][gram[-1]] = n
+    total, once, twice = sum(after[()].values()), *(sum(n == k for n in after[()].values()) for k in (1, 2))
+    discount = max(0.1, once / max(1, once + 2 * twice))
+
+    @cache
+    def left(context: tuple) -> float | None:
+        """What a context leaves to the next shorter one; None if the tree doesn't hold it."""
+        words, all_ = {w: n for w, n in after.get(context, {}).items() if n >= 2}, sum(after.get(context, {}).values())
+        if not words or len(context) > 1 and left(context[1:]) is None:
+            return None
+        below, rest = {w: chance(context[1:], w) for w in words}, max(all_ - sum(words.values()), 0.5)
+        gain = sum(n * np.log(n / all_ / below[w]) for w, n in words.items()) + rest * np.log(rest / all_ / max(1 - sum(below.values()), 1e-9))
+        return 1 - sum(n - 0.75 for n in words.values()) / all_ if gain > 0.5 * len(words) * np.log(total) else None
+
+    @cache
+    def chance(context: tuple, word: str) -> float:
+        if not context:
+            n = after[()].get(word, 0)
+            return (max(n - discount, 0.01) if n else discount * len(after[()])) / total
+        if left(context) is None:
+            return chance(context[1:], word)
+        n = after[context].get(word, 0)
+        return (n - 0.75 if n >= 2 else 0) / sum(after[context].values()) + left(context) * chance(context[1:], word)
+
+    return {k: sum(np.log10(chance(tuple(t[max(0, i - 3) : i]), w)) for i, w in enumerate(t)) for k, t in texts.items()}
+
+
+def test_rare_words_are_contexts(spark):
+    # Made-up text of phrases whose words are all far below a thousandth of it.
+    phrases = [" ".join(f"{part}{i}" for part in "abcd") for i in range(600)]
+    dealt = RANDOM.sample(phrases * 5, 3_000)
+    rows = {i: " ".join(dealt[i::100]) + " " + _prose(20) for i in range(100)} | {105: phrases[1], 110: "a1 b2 c3 d4", 115: "new a1 b1"}
+    got = {r.doc_id: r.score for r in language_model.score_documents(spark.createDataFrame([*rows.items()], "doc_id long, text string"), "doc_id % 5 = 0").collect()}
+    words = {i: [*t.split(), "</s>"] for i, t in rows.items()}
+    assert got == pytest.approx(_tree_scores([t for i, t in words.items() if i % 5], words))
+    assert got[105] > got[110] + 3
+
+
 def test_labelled_models_tell_held_out_documents_apart(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
