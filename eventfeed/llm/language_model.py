@@ -28,6 +28,8 @@ from eventfeed.streaming.workspace import checkpointed
 #: The share of all training words from which on a gram goes to every task instead of through the join: 1,000,000 of a length at most.
 COMMON_SHARE = 1e-6
 DEPTH = 3
+#: Longer grams that occur less often are not learned; the same for every corpus, so that a large one forgets nothing that a small one learns.
+LEAST_COUNT = 2
 DISCOUNT = 0.75
 END = np.uint64(0x5851F42D4C957F2D)  # the token after a text's last word
 #: Size of the table that says whether a gram can be a known one. If it fills up, more rows go through shuffles; results stay the same.
@@ -119,14 +121,13 @@ def grow_tree(docs: DataFrame, words: DataFrame, root: Totals) -> DataFrame:
 
     Contexts are added level by level, each below a context that was kept.
     """
-    least = max(2.0, COMMON_SHARE * root.total)
     alone = F.greatest(F.col("n") - root.discount, F.lit(0.01)) / max(1, root.total)
     changes = words.select("gram", "n", F.log10(alone).alias("change"))
-    counted = words.filter(F.col("n") >= least)
+    counted = words.filter(F.col("n") >= LEAST_COUNT)
     chances = counted.select(F.col("gram").alias("shorter"), alone.alias("below"))
     for size in range(2, DEPTH + 2):
         totals = counted.select(F.col("gram").alias("context"), F.col("n").alias("total"))
-        counted = checkpointed(count_grams(docs, size, known_slots(counted)).filter(F.col("n") >= least))
+        counted = checkpointed(count_grams(docs, size, known_slots(counted)).filter(F.col("n") >= LEAST_COUNT))
         entries = checkpointed(_kept_entries(counted.join(chances, "shorter").join(totals, "context"), root))
         chances = entries.select(F.col("gram").alias("shorter"), F.col("chance").alias("below"))
         contexts = entries.groupBy("context").agg(F.any_value("total").alias("n"), F.log10(F.any_value("left")).alias("change"))

@@ -201,6 +201,15 @@ def test_rare_words_are_contexts(spark):
     assert got[105] > got[110] + 3
 
 
+def test_phrases_are_learned_in_large_corpora(spark):
+    # Made-up text: a phrase that occurs three times among five million words.
+    filler = spark.range(1_000, 2_250).select(F.col("id").alias("doc_id"), F.expr("repeat('filler ', 4000)").alias("text"))
+    rows = [(i, "rare phrase here") for i in (1, 2, 3)] + [(0, "rare phrase here"), (-1, "here phrase rare")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").union(filler)
+    got = {r.doc_id: r.score for r in language_model.score_documents(table, "doc_id <= 0").filter("doc_id <= 0").collect()}
+    assert got[0] > got[-1] + 5
+
+
 def test_labelled_models_tell_held_out_documents_apart(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
