@@ -222,6 +222,16 @@ def test_labelled_models_tell_held_out_documents_apart(spark):
     assert np.mean([not judged[i] for i, r in held.items() if not r.quality]) > 0.5
 
 
+def test_rare_languages_are_judged(spark):
+    # Made-up documents: very many in one language, six in another, and one of junk.
+    common = spark.range(100, 60_100).selectExpr("id AS doc_id", "'aa' AS lang", "concat('common text ', id % 50) AS text")
+    rare = spark.createDataFrame([(i, "bb", _prose(300)) for i in range(7)] + [(7, "bb", "".join(RANDOM.choices("qwxyz#%&", k=900)))], "doc_id long, lang string, text string")
+    docs = common.union(rare)
+    labels = docs.filter("doc_id < 6 OR doc_id >= 100").selectExpr("doc_id", "1 AS quality")
+    got = {r.doc_id: r for r in quality.judge_quality(docs, labels).filter("lang = 'bb'").collect()}
+    assert all(r.threshold for r in got.values()) and got[6].kept and not got[7].kept
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     assert passages.remove_repeats(none).count() == near_duplicates.group_documents(none).count() == 0
