@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfeed.llm.contamination import find_passages
+from eventfeed.llm.contamination import LEAST_CHARACTERS, find_passages
 from eventfeed.llm.near_duplicates import group_documents
 from eventfeed.llm.passages import remove_repeats
 from eventfeed.llm.pieces import encode_documents, model_bytes
@@ -38,8 +38,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    leaks = find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
+    """Drop documents that hold a passage of the benchmark, but for short ones, which ordinary text holds by chance."""
+    leaks = find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).filter(F.col("length") >= LEAST_CHARACTERS).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -6,7 +6,7 @@ breaks and punctuation don't matter. A passage of ``L`` characters with at most
 where it occurs, and those lie within ``k`` diagonals of each other (a diagonal
 is the position in the document minus that in the passage). So shared q-grams are
 counted in overlapping bands of diagonals, and only regions that reach the bound
-are aligned.
+are aligned. Short passages must occur unchanged and as whole words.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfeed.llm.words import map_batches
+from eventfeed.llm.words import map_batches, sequence_hashes
 
 Q = 8
 #: The share of a passage's characters that may be inserted, deleted or changed.
 EDIT_SHARE = 0.1
-#: Passages with fewer letters and digits are not looked for, as ordinary text holds them by chance.
+#: Passages with fewer letters and digits are found only unchanged and as whole words, as ordinary text holds them by chance.
 LEAST_CHARACTERS = 30
 #: The characters of all passages that are searched for in one scan; more take more scans.
 BLOCK_CHARACTERS = 20_000_000
@@ -33,6 +33,9 @@ ALIGNED_AT_ONCE = 128
 #: Size of the table that says whether a q-gram can be one of a passage.
 SLOT_BITS = 22
 
+#: Blocks of scripts that put no spaces between words, so that a word can begin and end at any of their characters.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+
 _units = np.arange(1 << 16)
 _LOWER = np.array([ord(chr(c).lower()) if len(chr(c).lower()) == 1 else c for c in _units], np.uint32)
 _COUNTS = np.array([chr(c).isalnum() for c in _units[:-1]] + [True])  # all beyond the table count as well
@@ -76,10 +79,16 @@ class Passages(NamedTuple):
     place: np.ndarray
     budgets: np.ndarray
     least: np.ndarray
+    short: dict[int, dict[int, list[tuple[int, np.ndarray]]]]  # by length and hash
 
 
 def index_passages(rows: list[tuple[int, str]]) -> Passages:
-    kept = [(i, p) for i, p in ((i, letters(t)[0]) for i, t in rows) if len(p) >= LEAST_CHARACTERS]
+    read = [(i, letters(t)[0]) for i, t in rows]
+    kept = [(i, p) for i, p in read if len(p) >= LEAST_CHARACTERS]
+    short: dict[int, dict[int, list[tuple[int, np.ndarray]]]] = {}
+    for i, p in read:
+        if 0 < len(p) < LEAST_CHARACTERS:
+            short.setdefault(len(p), {}).setdefault(int(sequence_hashes(p.astype(np.uint64), len(p))[0]), []).append((i, p))
     grams = [q_grams(p) for _, p in kept]
     flat = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
     order = np.argsort(flat, kind="stable")
@@ -90,7 +99,7 @@ def index_passages(rows: list[tuple[int, str]]) -> Passages:
     sizes = np.array([len(p) for _, p in kept], int)
     budgets = np.array([edit_budget(n) for n in sizes], int)
     return Passages([i for i, _ in kept], [p for _, p in kept], maybe, flat[order], owner[order], place[order],
-                    budgets, sizes + 1 - Q - budgets * Q)
+                    budgets, sizes + 1 - Q - budgets * Q, short)
 
 
 def candidate_regions(points: np.ndarray, known: Passages) -> list[tuple[int, int]]:
@@ -120,6 +129,21 @@ def candidate_regions(points: np.ndarray, known: Passages) -> list[tuple[int, in
     return found
 
 
+def short_occurrences(points: np.ndarray, at: np.ndarray, known: Passages) -> Iterator[tuple[int, int, int, int, int]]:
+    """``(passage id, start, end, 0, length)`` of the short passages in a text, between ends of words."""
+    if not known.short or not len(points):
+        return
+    free = np.any([(points >= low) & (points <= high) for low, high in UNSPACED], axis=0)
+    cut = np.concatenate([[True], (np.diff(at) > 1) | free[1:] | free[:-1], [True]])  # whether a word can begin at each character
+    for length, passages in known.short.items():
+        hashes = sequence_hashes(points.astype(np.uint64), length)
+        starts = np.flatnonzero(cut[: len(hashes)] & cut[length : length + len(hashes)])
+        for first in starts[np.isin(hashes[starts], np.array(list(passages), np.uint64))]:
+            for i, passage in passages[int(hashes[first])]:
+                if np.array_equal(points[first : first + length], passage):
+                    yield i, int(at[first]), int(at[first + length - 1]) + 1, 0, length
+
+
 def align(passages: list[np.ndarray], regions: list[np.ndarray]) -> list[tuple[int, int, int]]:
     """For each passage, the fewest edits that make it a part of its region, and where that part starts and ends.
 
@@ -154,11 +178,12 @@ def align(passages: list[np.ndarray], regions: list[np.ndarray]) -> list[tuple[i
     return result
 
 
-def occurrences(texts: list[str | None], known: Passages) -> list[tuple[int, int, int, int, int]]:
-    """``(number of the text, passage id, start, end, edits)`` of the passages in texts, as character positions."""
+def occurrences(texts: list[str | None], known: Passages) -> list[tuple[int, int, int, int, int, int]]:
+    """``(number of the text, passage id, start, end, edits, length)`` of the passages in texts, as character positions."""
     found, open_ = set(), []
     for number, text in enumerate(texts):
         points, at = letters(text)
+        found.update((number, *hit) for hit in short_occurrences(points, at, known))
         for owner, diagonal in candidate_regions(points, known):
             passage, reach = known.texts[owner], 4 * known.budgets[owner] + 2
             low = max(0, diagonal - reach)
@@ -166,7 +191,7 @@ def occurrences(texts: list[str | None], known: Passages) -> list[tuple[int, int
             whole = region.tobytes().find(passage.tobytes())
             if whole >= 0 and whole % passage.itemsize == 0:  # the usual case: not edited at all
                 first = low + whole // passage.itemsize
-                found.add((number, known.ids[owner], int(at[first]), int(at[first + len(passage) - 1]) + 1, 0))
+                found.add((number, known.ids[owner], int(at[first]), int(at[first + len(passage) - 1]) + 1, 0, len(passage)))
             elif len(region) >= len(passage) - known.budgets[owner]:
                 open_.append((number, owner, region, at[low : low + len(region)]))
     open_.sort(key=lambda case: len(known.texts[case[1]]))
@@ -174,15 +199,16 @@ def occurrences(texts: list[str | None], known: Passages) -> list[tuple[int, int
         part = open_[first : first + ALIGNED_AT_ONCE]
         for (number, owner, _, at), (edits, start, end) in zip(part, align([known.texts[o] for _, o, _, _ in part], [r for _, _, r, _ in part])):
             if edits <= known.budgets[owner] and start < min(end, len(at)):
-                found.add((number, known.ids[owner], int(at[start]), int(at[min(end, len(at)) - 1]) + 1, edits))
+                found.add((number, known.ids[owner], int(at[start]), int(at[min(end, len(at)) - 1]) + 1, edits, len(known.texts[owner])))
     return sorted(found)
 
 
 def find_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``doc_id, item_id, start, end, edits`` for each passage (``item_id, text``) found in ``docs`` (``doc_id, text``).
+    """``doc_id, item_id, start, end, edits, length`` for each passage (``item_id, text``) found in ``docs`` (``doc_id, text``).
 
-    ``start`` and ``end`` count characters from 0. Null and empty texts hold
-    nothing, and passages that are null or too short are not looked for. Repeated
+    ``start`` and ``end`` count characters from 0; ``length`` is that of the passage
+    in letters and digits, as short ones can occur by chance. Null and empty texts
+    hold nothing, and passages without letters and digits are not looked for. Repeated
     documents or passages give repeated rows. The passages are a stated set of
     queries: they go to all tasks in blocks of bounded size, one scan for each.
     """
@@ -198,9 +224,9 @@ def find_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
             for b in batches:
                 ids = b.column("doc_id").to_pylist()
                 hits = [(ids[number], *hit) for number, *hit in occurrences(b.column("text").to_pylist(), known.value)]
-                yield dict(zip(("doc_id", "item_id", "start", "end", "edits"), zip(*hits) if hits else [[]] * 5))
+                yield dict(zip(("doc_id", "item_id", "start", "end", "edits", "length"), zip(*hits) if hits else [[]] * 6))
 
-        part = map_batches(docs.select("doc_id", "text"), task, "doc_id long, item_id long, start long, end long, edits long")
+        part = map_batches(docs.select("doc_id", "text"), task, "doc_id long, item_id long, start long, end long, edits long, length long")
         found = part if found is None else found.unionByName(part)
     return found
 

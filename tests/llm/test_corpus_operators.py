@@ -117,6 +117,13 @@ def test_edited_passages_are_found(spark):
     assert rows[0][1][got[1, 0].start : got[1, 0].end] == items[0][1] and got[1, 0].edits == 0 < got[2, 1].edits
 
 
+def test_short_passages_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "Who is it?"), (2, "東京はどこ"), (3, "?!"), (4, "7")], "item_id long, text string")
+    texts = ["So: who is  IT, then", "who is item", "日本の東京はどこですか", "17 and 7", "whom", None]
+    got = contamination.find_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), items).collect()
+    assert {tuple(r) for r in got} == {(0, 1, 4, 14, 0, 7), (2, 2, 3, 8, 0, 5), (3, 4, 7, 8, 0, 1)}
+
+
 def test_rules_are_exact(spark):
     urls = ["http://A.example.net/en/x", "http://example.net/de", "https://example.com/de/?q#f", "http://example.com/fr/", "x://b.org/fr/a",
             "http://notexample.com/de/", "net/", None, "", "http://net", "http://sub.NET/"]
