@@ -32,8 +32,9 @@ DEPTH = 3
 LEAST_COUNT = 2
 DISCOUNT = 0.75
 END = np.uint64(0x5851F42D4C957F2D)  # the token after a text's last word
-#: Size of the table that says whether a gram can be a known one. If it fills up, more rows go through shuffles; results stay the same.
-SLOT_BITS = 28
+#: Slots for each gram in the table that says whether a gram can be a known one, and the power of two that they end at.
+#: If the table fills up, more rows go through shuffles; results stay the same.
+SLOTS_EACH, MOST_SLOT_BITS = 16, 28
 
 
 class Totals(NamedTuple):
@@ -70,28 +71,28 @@ def _whole(bounds: np.ndarray, size: int) -> np.ndarray:
 
 
 def known_slots(grams: DataFrame) -> np.ndarray:
-    """A table of bits by hash, of one size for any corpus, with those of all ``grams`` set."""
-    slot = F.shiftrightunsigned("gram", 64 - SLOT_BITS)
+    """A table of bits by hash, with those of all ``grams`` set."""
+    power = max(6, min(MOST_SLOT_BITS, (SLOTS_EACH * grams.count()).bit_length()))
+    slot = F.shiftrightunsigned("gram", 64 - power)
     rows = grams.select(F.shiftrightunsigned(slot, 6).alias("at"), slot.bitwiseAND(63).cast("int").alias("bit")).groupBy("at").agg(
         F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
-    slots = np.zeros(1 << (SLOT_BITS - 6), np.uint64)
+    slots = np.zeros(1 << (power - 6), np.uint64)
     slots[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return slots
 
 
 def _maybe_known(slots: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    slot = grams >> np.uint64(64 - SLOT_BITS)
+    slot = grams >> np.uint64(65 - (64 * len(slots)).bit_length())
     return (slots[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def count_grams(docs: DataFrame, size: int, slots: np.ndarray | None = None) -> DataFrame:
-    """``gram, context, shorter, n``: how often each sequence of ``size`` tokens occurs.
+def count_grams(docs: DataFrame, size: int, least: int = 1, contexts: np.ndarray | None = None, shorter: np.ndarray | None = None) -> DataFrame:
+    """``gram, context, shorter, n``: how often each sequence of ``size`` tokens occurs, from ``least`` times on.
 
     ``context`` is the gram without its last token, ``shorter`` the one without its
-    first. ``slots`` has the grams of one token less that are frequent enough; a
-    gram can't be more frequent than its parts, so others are left out early.
+    first. Grams whose parts aren't in the tables of that name may be missing.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(slots)
+    shared = docs.sparkSession.sparkContext.broadcast((contexts, shorter))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterable[dict]:
         for b in batches:
@@ -99,15 +100,18 @@ def count_grams(docs: DataFrame, size: int, slots: np.ndarray | None = None) ->
                 continue
             hashes, bounds = _tokens(b)
             at, part = _whole(bounds, size), _grams(hashes, size - 1) if size > 1 else np.zeros(len(hashes), np.uint64)
-            if shared.value is not None:
-                known = _maybe_known(shared.value, part)
-                at = at[known[at] & known[at - 1]]
+            for slots, back in zip(shared.value, (1, 0)):
+                if slots is not None:
+                    at = at[_maybe_known(slots, part[at - back])]
             gram, one, n = np.unique(_grams(hashes, size)[at], return_index=True, return_counts=True)
             last = at[one]
             yield {"gram": gram.view(np.int64), "context": part[last - 1].view(np.int64), "shorter": part[last].view(np.int64), "n": n}
 
     rows = map_batches(docs.select("text"), task, "gram long, context long, shorter long, n long")
-    return rows.groupBy("gram").agg(F.any_value("context").alias("context"), F.any_value("shorter").alias("shorter"), F.sum("n").alias("n"))
+    counted = checkpointed(rows.groupBy("gram").agg(
+        F.any_value("context").alias("context"), F.any_value("shorter").alias("shorter"), F.sum("n").alias("n")).filter(F.col("n") >= least))
+    shared.destroy()
+    return counted
 
 
 def word_totals(words: DataFrame) -> Totals:
@@ -127,7 +131,9 @@ def grow_tree(docs: DataFrame, words: DataFrame, root: Totals) -> DataFrame:
     chances = counted.select(F.col("gram").alias("shorter"), alone.alias("below"))
     for size in range(2, DEPTH + 2):
         totals = counted.select(F.col("gram").alias("context"), F.col("n").alias("total"))
-        counted = checkpointed(count_grams(docs, size, known_slots(counted)).filter(F.col("n") >= LEAST_COUNT))
+        # A gram can't be more frequent than its parts. The longest grams are no contexts, and only count below kept ones.
+        contexts = known_slots(counted)
+        counted = count_grams(docs, size, LEAST_COUNT, contexts, known_slots(chances.select(F.col("shorter").alias("gram"))) if size > DEPTH else contexts)
         entries = checkpointed(_kept_entries(counted.join(chances, "shorter").join(totals, "context"), root))
         chances = entries.select(F.col("gram").alias("shorter"), F.col("chance").alias("below"))
         contexts = entries.groupBy("context").agg(F.any_value("total").alias("n"), F.log10(F.any_value("left")).alias("change"))
@@ -144,11 +150,11 @@ def _kept_entries(rows: DataFrame, root: Totals) -> DataFrame:
     """
     rows = checkpointed(rows.select("gram", "context", "n", "total", "below"))
     sums = rows.groupBy("context").agg(
-        F.any_value("total").alias("all"), F.count("n").alias("size"), F.sum("n").alias("held"), F.sum("below").alias("held_below"),
+        F.any_value("total").alias("total"), F.count("n").alias("size"), F.sum("n").alias("held"), F.sum("below").alias("held_below"),
         F.sum(F.expr("n * ln(n / total / below)")).alias("gain"))
-    rest = sums.withColumn("rest", F.expr("greatest(all - held, 0.5D)"))
-    kept = rest.filter(F.expr("gain + rest * ln(rest / all / greatest(1 - held_below, 1e-9D))") > 0.5 * np.log(max(2, root.total)) * F.col("size"))
-    left = kept.select("context", (1 - (F.col("held") - DISCOUNT * F.col("size")) / F.col("all")).alias("left"))
+    rest = sums.withColumn("rest", F.expr("greatest(total - held, 0.5D)"))
+    kept = rest.filter(F.expr("gain + rest * ln(rest / total / greatest(1 - held_below, 1e-9D))") > 0.5 * np.log(max(2, root.total)) * F.col("size"))
+    left = kept.select("context", (1 - (F.col("held") - DISCOUNT * F.col("size")) / F.col("total")).alias("left"))
     return rows.join(left, "context").withColumn("chance", (F.col("n") - DISCOUNT) / F.col("total") + F.col("left") * F.col("below"))
 
 
@@ -186,7 +192,7 @@ def score_documents(docs: DataFrame, held_out: str = "pmod(crc32(cast(coalesce(c
     """
     marked = docs.select("doc_id", "text", F.expr(held_out).alias("held_out"))
     training = marked.filter("NOT held_out")
-    words = checkpointed(count_grams(training, 1).select("gram", "n"))
+    words = count_grams(training, 1).select("gram", "n")
     root = word_totals(words)
     tree = checkpointed(grow_tree(training, words, root))
     shared = docs.sparkSession.sparkContext.broadcast(common_grams(tree, root))

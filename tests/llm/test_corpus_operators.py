@@ -197,11 +197,13 @@ def _tree_scores(training: list[list[str]], texts: dict[int, list[str]]) -> dict
     return {k: sum(np.log10(chance(tuple(t[max(0, i - 3) : i]), w)) for i, w in enumerate(t)) for k, t in texts.items()}
 
 
-def test_rare_words_are_contexts(spark):
+@pytest.mark.parametrize("seed", range(5))
+def test_rare_words_are_contexts(spark, seed):
     # Made-up text of phrases whose words are all far below a thousandth of it.
+    random_ = random.Random(seed)
     phrases = [" ".join(f"{part}{i}" for part in "abcd") for i in range(600)]
-    dealt = RANDOM.sample(phrases * 5, 3_000)
-    rows = {i: " ".join(dealt[i::100]) + " " + _prose(20) for i in range(100)} | {105: phrases[1], 110: "a1 b2 c3 d4", 115: "new a1 b1"}
+    dealt = random_.sample(phrases * 5, 3_000)
+    rows = {i: " ".join([*dealt[i::100], *random_.choices(VOCABULARY, k=20)]) for i in range(100)} | {105: phrases[1], 110: "a1 b2 c3 d4", 115: "new a1 b1"}
     got = {r.doc_id: r.score for r in language_model.score_documents(spark.createDataFrame([*rows.items()], "doc_id long, text string"), "doc_id % 5 = 0").collect()}
     words = {i: [*t.split(), "</s>"] for i, t in rows.items()}
     assert got == pytest.approx(_tree_scores([t for i, t in words.items() if i % 5], words))
