@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from eventfeed.streaming.workspace import checkpointed
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
-#: Levels of a tree that are joined before the rest is checked and checkpointed.
-LEVELS_PER_CHECK = 8
 
 
 def escaped(text: Column) -> Column:
@@ -41,56 +39,73 @@ def linear_trees(conversations: DataFrame) -> DataFrame:
     ).withColumn("score", F.lit(0.0))
 
 
-def reply_paths(messages: DataFrame) -> DataFrame:
-    """``tree_id, path, score`` for every root-to-leaf path of ``tree_id, message_id, parent_id, score``.
+def _jumps(messages: DataFrame) -> list[DataFrame]:
+    """Tables of ``tree_id, message_id, up, score, length``; the i-th leads 2 ** i messages up from each message.
 
-    ``path`` lists message ids from the root; ``score`` adds up the scores on it
-    (null counts as 0). A message whose parent is null or missing is a root.
-    Messages that answer each other in a circle are on no path. Message ids are
-    unique in a tree. Paths grow by one self-join for each level, on ids alone.
+    ``score`` and ``length`` add up the messages passed. ``up`` is null where the root
+    is among them, so the last table has the sums of whole paths. Each table is the
+    one before it joined with itself, and messages in a circle never reach a root.
     """
     nodes = checkpointed(messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")))
-    of = lambda name: nodes.select(F.col("tree_id").alias("tree"), F.col(name).alias("other")).filter("other IS NOT NULL").distinct()
-    parents, ids = of("parent_id"), of("message_id")
-    inner = F.col("tree_id").eqNullSafe(F.col("tree"))
-    marked = nodes.join(parents.withColumn("inner", F.lit(True)), inner & (F.col("message_id") == F.col("other")), "left"
-                        ).select(*nodes.columns, F.col("inner").isNull().alias("leaf"))
-    marked = checkpointed(marked)
-    roots = marked.join(ids, inner & (F.col("parent_id") == F.col("other")), "left_anti")
-    children = marked.select(F.col("tree_id").alias("tree"), F.col("parent_id").alias("parent"), F.col("message_id").alias("child"),
-                             F.col("score").alias("more"), F.col("leaf").alias("ends")).filter("parent IS NOT NULL")
-    ends, grown = [], roots.select("tree_id", F.array("message_id").alias("path"), "score", "leaf")
-    while True:
-        levels = [grown]
-        for _ in range(LEVELS_PER_CHECK):
-            last = levels[-1].filter("NOT leaf")
-            levels.append(last.join(children, inner & (F.element_at("path", -1) == F.col("parent"))).select(
-                "tree_id", F.concat("path", F.array("child")).alias("path"), (F.col("score") + F.col("more")).alias("score"),
-                F.col("ends").alias("leaf")))
-        done = levels[0]
-        for level in levels[1:-1]:
-            done = done.unionByName(level)
-        ends.append(done.filter("leaf").drop("leaf"))
-        grown = checkpointed(levels[-1])
-        if grown.isEmpty():
-            break
-    found = ends[0]
-    for more in ends[1:]:
-        found = found.unionByName(more)
-    return found
+    ids = nodes.select(F.col("tree_id").alias("tree"), F.col("message_id").alias("up")).distinct()
+    found = nodes.join(ids, F.col("tree_id").eqNullSafe(F.col("tree")) & (F.col("parent_id") == F.col("up")), "left")
+    jumps = [checkpointed(found.select("tree_id", "message_id", "up", "score", F.lit(1).cast("long").alias("length")))]
+    largest = nodes.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
+    while 2 ** (len(jumps) - 1) < largest and not jumps[-1].filter("up IS NOT NULL").isEmpty():
+        above = jumps[-1].select(F.col("tree_id").alias("tree"), F.col("message_id").alias("at"), F.col("up").alias("next"),
+                                 F.col("score").alias("more"), F.col("length").alias("further"))
+        met = jumps[-1].join(above, F.col("tree_id").eqNullSafe(F.col("tree")) & (F.col("up") == F.col("at")), "left")
+        jumps.append(checkpointed(met.select(
+            "tree_id", "message_id", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
+            (F.col("length") + F.coalesce("further", F.lit(0))).alias("length"))))
+    return jumps
+
+
+def path_messages(messages: DataFrame, branches: int | None = None) -> DataFrame:
+    """``tree_id, rank, score, position, message_id``: the messages on the best ``branches`` root-to-leaf paths, or on all.
+
+    Takes ``tree_id, message_id, parent_id, score``. Paths rank by the sum of their
+    scores (null counts as 0), then by length, then by their last message. A message
+    whose parent is null or missing is a root. Messages that answer each other in a
+    circle are on no path. Message ids are unique in a tree.
+
+    Self-joins double the way up to the root in each round, so a path of 2,000
+    messages takes eleven. Only the paths chosen are then written out, by the same
+    jumps in reverse.
+    """
+    jumps = _jumps(messages)
+    same = F.col("tree_id").eqNullSafe(F.col("tree"))
+    parents = jumps[0].select(F.col("tree_id").alias("tree"), F.col("up").alias("parent")).filter("parent IS NOT NULL").distinct()
+    leaves = jumps[-1].filter("up IS NULL").join(parents, same & (F.col("message_id") == F.col("parent")), "left_anti")
+    best = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("length"), "message_id")
+    ranked = leaves.withColumn("rank", F.row_number().over(best))
+    chosen = ranked.filter(F.col("rank") <= branches) if branches else ranked
+    steps = checkpointed(chosen.select("tree_id", "rank", "score", (F.col("length") - 1).alias("position"), "message_id"))
+    for power in reversed(range(len(jumps) - 1)):
+        jump = jumps[power].filter("up IS NOT NULL").select(F.col("tree_id").alias("tree"), F.col("message_id").alias("at"), "up")
+        here = F.struct("position", "message_id")
+        there = F.when(F.col("up").isNotNull(), F.struct((F.col("position") - 2**power).alias("position"), F.col("up").alias("message_id")))
+        steps = checkpointed(steps.join(jump, same & (F.col("message_id") == F.col("at")), "left").select(
+            "tree_id", "rank", "score", F.inline(F.array_compact(F.array(here, there)))))
+    return steps
+
+
+def reply_paths(messages: DataFrame) -> DataFrame:
+    """``tree_id, path, score`` for every root-to-leaf path; ``path`` lists message ids from the root."""
+    steps = F.sort_array(F.collect_list(F.struct("position", "message_id")))
+    return path_messages(messages).groupBy("tree_id", "rank").agg(steps.alias("steps"), F.any_value("score").alias("score")).select(
+        "tree_id", F.col("steps.message_id").alias("path"), "score")
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The best ``branches`` paths of each tree, each written as one conversation.
 
-    Paths rank by score, then by length, then by their last message. Returns
+    Paths rank as in :func:`path_messages`. Returns
     ``tree_id, rank, n_turns, formatted, loss_spans``; the spans (``start`` from
     1, ``length``, in characters) cover the assistant's texts and nothing else.
     Null roles and texts are empty. An empty table gives an empty table.
     """
-    best = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc(F.size("path")), F.element_at("path", -1))
-    chosen = reply_paths(messages).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= branches)
-    steps = chosen.select(F.col("tree_id").alias("tree"), "rank", F.posexplode("path").alias("position", "step"))
+    steps = path_messages(messages, branches).select(F.col("tree_id").alias("tree"), "rank", "position", F.col("message_id").alias("step"))
     text = messages.select("tree_id", "message_id", F.coalesce("role", F.lit("")).alias("role"),
                            F.coalesce("text", F.lit("")).alias("text"))
     turns = text.join(steps, F.col("tree_id").eqNullSafe(F.col("tree")) & (F.col("message_id") == F.col("step"))).select(

@@ -155,6 +155,30 @@ def test_best_branch_is_chosen(spark):
     assert [t.text for t in best.t] == ["q", "good", "thanks"]
 
 
+def test_long_conversations_are_read_back(spark):
+    # Made-up turns; the longest conversation has 2,000.
+    turns = {i: [("assistant" if t % 2 else "user", f"{i} says {t}") for t in range(n)] for i, n in enumerate((1, 2, 3, 4, 7, 8, 9, 2_000))}
+    rows = [(i, t, *turn) for i, said in turns.items() for t, turn in enumerate(said)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    for r in chat.format_conversations(chat.linear_trees(table)).select("tree_id", chat.read_turns(F.col("formatted")).alias("t")).collect():
+        assert [tuple(t) for t in r.t] == turns.pop(r.tree_id)
+    assert not turns and chat.conversation_digests(table.limit(0)).collect() == []
+
+
+def test_all_paths_of_random_trees(spark):
+    parents = {(t, m): RANDOM.choice([None, -1, *range(m)]) for t in range(5) for m in range(1, 60)} | {(t, 0): None for t in range(5)}
+    table = spark.createDataFrame([(t, m, p, float(m)) for (t, m), p in parents.items()], "tree_id long, message_id long, parent_id long, score double")
+    want = set()
+    for t, m in parents:
+        if (t, m) not in {(tree, p) for (tree, _), p in parents.items()}:
+            path = [m]
+            while (t, parents[t, path[0]]) in parents:
+                path.insert(0, parents[t, path[0]])
+            want.add((t, *path))
+    got = chat.reply_paths(table).collect()
+    assert {(r.tree_id, *r.path) for r in got} == want and all(r.score == sum(r.path) for r in got) and len(got) == len(want)
+
+
 def test_tree_beats_single_words_on_held_out_text(spark):
     # Made-up text in which every word decides the next one.
     line = [" ".join(VOCABULARY[(start + 7 * k) % 300] for k in range(200)) for start in range(60)]
