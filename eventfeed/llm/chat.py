@@ -9,10 +9,12 @@ be read back unchanged.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventfeed.streaming.workspace import checkpointed
+from eventfeed.streaming.workspace import new_run_dir
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
@@ -39,26 +41,45 @@ def linear_trees(conversations: DataFrame) -> DataFrame:
     ).withColumn("score", F.lit(0.0))
 
 
-def _jumps(messages: DataFrame) -> list[DataFrame]:
-    """Tables of ``tree_id, message_id, up, score, length``; the i-th leads 2 ** i messages up from each message.
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared checkpoint folder.
+
+    Unlike a checkpoint, a table forgets what is known of how its columns relate. Over
+    many rounds that would take more of the driver's memory than the data.
+    """
+    path = new_run_dir(df.sparkSession, "reply_paths")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _jumps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Jumps up the trees, and for each message the sums of its whole path to the root.
 
-    ``score`` and ``length`` add up the messages passed. ``up`` is null where the root
-    is among them, so the last table has the sums of whole paths. Each table is the
-    one before it joined with itself, and messages in a circle never reach a root.
+    Both have ``tree_id, message_id, up, score, length``. The i-th table of jumps leads
+    2 ** i messages up, for the messages that lie so deep, and ``score`` and
+    ``length`` add up the messages passed. Each is the one before it joined with
+    itself and the paths already complete. Messages in a circle never reach a root.
     """
-    nodes = checkpointed(messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")))
+    nodes = _written(messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")))
     ids = nodes.select(F.col("tree_id").alias("tree"), F.col("message_id").alias("up")).distinct()
     found = nodes.join(ids, F.col("tree_id").eqNullSafe(F.col("tree")) & (F.col("parent_id") == F.col("up")), "left")
-    jumps = [checkpointed(found.select("tree_id", "message_id", "up", "score", F.lit(1).cast("long").alias("length")))]
+    last = _written(found.select("tree_id", "message_id", "up", "score", F.lit(1).cast("long").alias("length")))
+    jumps, complete = [], [last.filter("up IS NULL")]
     largest = nodes.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
-    while 2 ** (len(jumps) - 1) < largest and not jumps[-1].filter("up IS NOT NULL").isEmpty():
-        above = jumps[-1].select(F.col("tree_id").alias("tree"), F.col("message_id").alias("at"), F.col("up").alias("next"),
-                                 F.col("score").alias("more"), F.col("length").alias("further"))
-        met = jumps[-1].join(above, F.col("tree_id").eqNullSafe(F.col("tree")) & (F.col("up") == F.col("at")), "left")
-        jumps.append(checkpointed(met.select(
-            "tree_id", "message_id", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("length") + F.coalesce("further", F.lit(0))).alias("length"))))
-    return jumps
+    while 2 ** len(jumps) < largest and not last.filter("up IS NOT NULL").isEmpty():
+        jumps.append(last.filter("up IS NOT NULL"))
+        above = _union([jumps[-1], *complete]).select(
+            F.col("tree_id").alias("tree"), F.col("message_id").alias("at"), F.col("up").alias("next"),
+            F.col("score").alias("more"), F.col("length").alias("further"))
+        last = _written(jumps[-1].join(above, F.col("tree_id").eqNullSafe(F.col("tree")) & (F.col("up") == F.col("at"))).select(
+            "tree_id", "message_id", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"),
+            (F.col("length") + F.col("further")).alias("length")))
+        complete.append(last.filter("up IS NULL"))
+    return jumps, _union(complete)
 
 
 def path_messages(messages: DataFrame, branches: int | None = None) -> DataFrame:
@@ -73,21 +94,19 @@ def path_messages(messages: DataFrame, branches: int | None = None) -> DataFrame
     messages takes eleven. Only the paths chosen are then written out, by the same
     jumps in reverse.
     """
-    jumps = _jumps(messages)
+    jumps, paths = _jumps(messages)
     same = F.col("tree_id").eqNullSafe(F.col("tree"))
-    parents = jumps[0].select(F.col("tree_id").alias("tree"), F.col("up").alias("parent")).filter("parent IS NOT NULL").distinct()
-    leaves = jumps[-1].filter("up IS NULL").join(parents, same & (F.col("message_id") == F.col("parent")), "left_anti")
+    parents = (jumps[0] if jumps else paths.limit(0)).select(F.col("tree_id").alias("tree"), F.col("up").alias("parent")).distinct()
+    leaves = paths.join(parents, same & (F.col("message_id") == F.col("parent")), "left_anti")
     best = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("length"), "message_id")
     ranked = leaves.withColumn("rank", F.row_number().over(best))
     chosen = ranked.filter(F.col("rank") <= branches) if branches else ranked
-    steps = checkpointed(chosen.select("tree_id", "rank", "score", (F.col("length") - 1).alias("position"), "message_id"))
-    for power in reversed(range(len(jumps) - 1)):
-        jump = jumps[power].filter("up IS NOT NULL").select(F.col("tree_id").alias("tree"), F.col("message_id").alias("at"), "up")
-        here = F.struct("position", "message_id")
-        there = F.when(F.col("up").isNotNull(), F.struct((F.col("position") - 2**power).alias("position"), F.col("up").alias("message_id")))
-        steps = checkpointed(steps.join(jump, same & (F.col("message_id") == F.col("at")), "left").select(
-            "tree_id", "rank", "score", F.inline(F.array_compact(F.array(here, there)))))
-    return steps
+    steps = [_written(chosen.select("tree_id", "rank", "score", (F.col("length") - 1).alias("position"), "message_id"))]
+    for power in reversed(range(len(jumps))):
+        jump = jumps[power].select(F.col("tree_id").alias("tree"), F.col("message_id").alias("at"), "up")
+        steps.append(_written(_union(steps).join(jump, same & (F.col("message_id") == F.col("at"))).select(
+            "tree_id", "rank", "score", (F.col("position") - 2**power).alias("position"), F.col("up").alias("message_id"))))
+    return _union(steps)
 
 
 def reply_paths(messages: DataFrame) -> DataFrame:

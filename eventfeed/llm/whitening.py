@@ -154,6 +154,8 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS, scale: int = SCALE,
         return vectors.sparkSession.createDataFrame([], schema)
     rows = rows.filter(F.size("x") == lengths["size"])
     distinct = checkpointed(rows.select("x").distinct())
+    # Each task sends a matrix of its own, so none should have fewer vectors than that has cells.
+    distinct = distinct.coalesce(distinct.count() // lengths["size"] ** 2 + 1)
     spread = measure_spread(distinct)
     found = eigenvectors(spread.covariance)
     count = min(components, int((found.variances > LEAST_VARIANCE * max(found.variances[0], 0)).sum()))
