@@ -75,6 +75,10 @@ class PerfectHash(NamedTuple):
         return found
 
 
+def _keys_of(lines: pa.Table) -> np.ndarray:
+    return np.column_stack([lines.column(c).to_numpy().view(np.uint64) for c in ("one", "two")])
+
+
 class LineIndex(NamedTuple):
     """For each line, by slot: a fingerprint, the number of documents with it, and the largest id among them."""
 
@@ -85,7 +89,7 @@ class LineIndex(NamedTuple):
 
     @classmethod
     def build(cls, lines: pa.Table) -> LineIndex:
-        keys = np.column_stack([lines.column(c).to_numpy().view(np.uint64) for c in ("one", "two")])
+        keys = _keys_of(lines)
         hash_ = PerfectHash.build(keys)
         order = np.argsort(hash_.slots(keys))
         return cls(hash_, keys[order, 1], lines.column("n").to_numpy()[order], lines.column("last").to_numpy()[order])
@@ -160,42 +164,30 @@ def dropped_lines(docs: DataFrame, lines: DataFrame, least_documents: int, least
     copies = n_docs // (SHARD_DOCUMENTS * shards) + 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterable[dict]:
-        out: dict[str, list] = {name: [] for name in ("id", "text_hash", "group", "keys", "numbers", "dropped")}
         for batch in batches:
-            for doc, text_hash, text in zip(batch.column("id").to_pylist(), batch.column("text_hash").to_pylist(), text_bytes(batch, "text")):
-                found = [*line_keys(text, least)]
-                if not found:
-                    continue
-                numbers, keys = np.array([n for n, _ in found], np.int32), _as_numbers(k for _, k in found)
-                n, last = shared.value.look_up(keys)
-                dropped, open_ = numbers[(n >= least_documents) & (last != doc)], n == 0
-                numbers, keys = numbers[open_], keys[open_]
-                shard = (keys[:, 0].view(np.int64) % shards).astype(np.int64)
-                for at in np.unique(shard) if len(shard) else [text_hash % shards] if len(dropped) else []:
-                    row = doc, text_hash, int(at) * copies + text_hash % copies, keys[shard == at].tobytes(), numbers[shard == at].tobytes(), dropped.tobytes()
-                    for values, value in zip(out.values(), row):
-                        values.append(value)
-                    dropped = dropped[:0]
-            yield out
-            out = {name: [] for name in out}
+            found = [(row, number, key) for row, text in enumerate(text_bytes(batch, "text")) for number, key in line_keys(text, least)]
+            if not found:
+                continue
+            row, number, keys = zip(*found)
+            row, number, keys = np.array(row), np.array(number), _as_numbers(keys)
+            doc, text_hash = (batch.column(c).to_numpy()[row] for c in ("id", "text_hash"))
+            n, last = shared.value.look_up(keys)
+            dropped = (n >= least_documents) & (last != doc)
+            one, two = keys.view(np.int64).T
+            columns = {"id": doc, "text_hash": text_hash, "number": number, "one": one, "two": two, "dropped": dropped,
+                       "group": one % shards * copies + text_hash % copies}
+            yield {name: values[dropped | (n == 0)] for name, values in columns.items()}
 
     def answer(sent: pa.Table, shard: pa.Table) -> pa.Table:
-        index = _read_shard(shard)
-        sizes = [len(x) // 4 for x in sent.column("numbers").to_pylist()]
-        numbers, keys = np.frombuffer(b"".join(sent.column("numbers").to_pylist()), np.int32), _as_numbers(sent.column("keys").to_pylist())
-        gone = np.zeros(len(keys), bool)
+        index, dropped = _read_shard(shard), sent.column("dropped").to_numpy()
         if index:
-            n, last = index.look_up(keys)
-            gone = (n >= least_documents) & (last != np.repeat(sent.column("id").to_numpy(), sizes))
-        ends = np.cumsum([0, *sizes])
-        dropped = [[*np.frombuffer(common, np.int32), *numbers[a:b][gone[a:b]]]
-                   for common, a, b in zip(sent.column("dropped").to_pylist(), ends, ends[1:])]
-        rows = pa.table({"id": sent.column("id"), "text_hash": sent.column("text_hash"), "dropped": pa.array(dropped, pa.list_(pa.int32()))})
-        return rows.filter(pa.array([bool(d) for d in dropped], pa.bool_()))
-
-    sent = map_batches(docs, send, "id long, text_hash long, group long, keys binary, numbers binary, dropped binary")
-    found = sent.groupBy("group").cogroup(_shards(rare, shards, copies).groupBy("group")).applyInArrow(answer, "id long, text_hash long, dropped array<int>")
-    return found.groupBy("id", "text_hash").agg(F.flatten(F.collect_list("dropped")).alias("dropped"))
+            n, last = index.look_up(_keys_of(sent))
+            dropped = dropped | (n >= least_documents) & (last != sent.column("id").to_numpy())
+        return sent.select(["id", "text_hash", "number"]).filter(pa.array(dropped))
+
+    sent = map_batches(docs, send, "id long, text_hash long, number int, one long, two long, dropped boolean, group long")
+    found = sent.groupBy("group").cogroup(_shards(rare, shards, copies).groupBy("group")).applyInArrow(answer, "id long, text_hash long, number int")
+    return found.groupBy("id", "text_hash").agg(F.collect_list("number").alias("dropped"))
 
 
 def remove_shared_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, least: int = LEAST_CHARACTERS) -> DataFrame:
