@@ -53,24 +53,25 @@ def is_insert(message: Column) -> Column:
     return is_change(message) & F.upper(message).contains(INSERT_MARKER)
 
 
-def json_fields(message: Column, fields: tuple[str, ...] = FEED_FIELDS) -> Column:
+def json_fields(message: Column, fields: tuple[str, ...] = FEED_FIELDS, types: dict[str, str] = TYPED_FIELDS) -> Column:
     """Parse a message as one JSON object and read ``fields`` as text; null if it is anything else.
 
+    Values of another type than ``types`` has for their field are null.
+
     The reader stops at the end of the first value, so the message is read as the
     first of two elements of an array: text after the object then breaks the array
     or adds to it.
     """
-    kinds = ", ".join(f"`{f}`: {'variant' if f in TYPED_FIELDS else 'string'}" for f in fields)
+    kinds = ", ".join(f"`{f}`: {'variant' if f in types else 'string'}" for f in fields)
     text = F.when(is_change(message), F.regexp_replace(message, WRITTEN_NUMBER, '$1"$2"')).otherwise(message)
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"1"}]')), f"array<struct<{kinds}, `_end`: string>>", JSON_OPTIONS)
     whole = lambda found: (F.size(found) == 2) & (F.get(found, F.lit(1))["_end"] == "1")
-    read = lambda found: F.struct(*(_text(F.get(found, F.lit(0))[f], f).alias(f) for f in fields))
+    read = lambda found: F.struct(*(_text(F.get(found, F.lit(0))[f], types.get(f)).alias(f) for f in fields))
     # The lambda names the parsed array, so that it is parsed once however often it is read.
     return F.get(F.transform(F.array(elements), lambda found: F.when(whole(found), read(found))), F.lit(0))
 
 
-def _text(value: Column, field: str) -> Column:
-    kind = TYPED_FIELDS.get(field)
+def _text(value: Column, kind: str | None) -> Column:
     return F.when(F.schema_of_variant(value) == kind, value.cast("string")) if kind else value
 
 

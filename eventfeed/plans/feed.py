@@ -13,8 +13,8 @@ from eventfeed.functions.times import calendar_seconds, utc_day
 from eventfeed.operators import events as E
 from eventfeed.operators.rejects import REJECT_COLUMNS, fail_on_rejects, message_rejects, write_rejects
 from eventfeed.plans.messages import archive_messages
-from eventfeed.sources.archive import RECORD_KEY, distinct_records, with_min_partitions
-from eventfeed.sources.files import landed_messages, read_landed_lines
+from eventfeed.sources.archive import RECORD_KEY, distinct_records, messages, read_table, with_min_partitions
+from eventfeed.sources.files import landed_messages, read_landed_lines, read_text_lines, text_messages
 from eventfeed.sources.positions import read_start_positions, records_before_positions, records_from_positions
 from eventfeed.streaming.workspace import new_run_dir
 
@@ -68,6 +68,11 @@ def feed_from_files(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> Da
     return E.feed_events(lines, tz).distinct().select(*E.FEED_COLUMNS)
 
 
+def feed_from_folder(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Feed from the text files under ``folder``, at any depth: each line is one message."""
+    return E.feed_events(text_messages(read_text_lines(spark, folder)), tz).select(*E.FEED_COLUMNS)
+
+
 def load_feed_days(msgs: DataFrame, table: str, load: str, tz: str = "UTC") -> None:
     """Write the events of ``msgs`` to a table split by event day, as the load named ``load``.
 
@@ -98,8 +103,17 @@ def feed_json_messages(spark: SparkSession, tables_dir: str, tz: str = "UTC") ->
 
 
 def feed_sample(spark: SparkSession, tables_dir: str, n: int = 10, tz: str = "UTC") -> DataFrame:
-    """Up to ``n`` feed events, as printed for a quick look at each batch."""
-    return E.feed_preview(behavior_feed(spark, tables_dir, tz), n)
+    """Up to ``n`` feed events, as printed for a quick look at each batch.
+
+    Only the first rows of the archive are read: a few more than ``n``, since some may
+    be copies, and more again if too many were.
+    """
+    events = E.feed_events(messages(read_table(spark, tables_dir, "topic_records")).drop("timestamp"), tz)
+    found, wanted = [], n
+    while len(set(found)) < n and len(found) == (0 if wanted == n else wanted):
+        wanted *= 4
+        found = events.take(wanted)
+    return spark.createDataFrame([*dict.fromkeys(found)][:n], events.schema).select(*E.FEED_COLUMNS)
 
 
 def backfill(spark: SparkSession, tables_dir: str, out_dir: str, on_error: str = "quarantine",

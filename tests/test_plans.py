@@ -22,13 +22,15 @@ def test_feed_scans_once_and_shuffles_only_on_record_ids(spark, odd_tables):
     assert hashed and all("topic" in h and "partition" in h and "offset" in h for h in hashed)
 
 
-def test_payload_views_never_hash_shuffle_payloads(spark, odd_tables):
-    plan = _plan(messages.message_values(spark, odd_tables))
-    # Record ids are shuffled to find copies; payloads are read once, not shuffled.
-    assert len(_payload_scans(plan)) == 1
-    for line in plan.splitlines():
-        if "hashpartitioning(" in line:
-            assert "value" not in line
+def test_payload_views_shuffle_wanted_payloads_once(spark, odd_tables):
+    for view, filtered in ((messages.message_values, False), (messages.app_log_messages, True), (messages.insert_messages, True)):
+        plan = _plan(view(spark, odd_tables))
+        lines = plan.splitlines()
+        assert len(_payload_scans(plan)) == 1
+        shuffles = [i for i, line in enumerate(lines) if "hashpartitioning(" in line]
+        # Copies are dropped by whole rows, after the routing filter: lines further down run earlier.
+        assert len(shuffles) == 1 and "value" in lines[shuffles[0]]
+        assert any("Contains(" in line for line in lines[shuffles[0]:]) == filtered
 
 
 def test_offset_jobs_never_read_payloads(spark, small_tables):
