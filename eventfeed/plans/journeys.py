@@ -21,6 +21,7 @@ from eventfeed.sources.archive import RECORD_KEY, distinct_records, messages, re
 from eventfeed.streaming.workspace import checkpointed, new_run_dir
 
 PAIR = ["user_id", "post_id"]
+DAY_MILLIS = 86_400_000
 CHANGE_FIELDS = ("__table", "id", "__action", "__ts", "user_id", "post_id", "create_at", "status")
 
 
@@ -96,3 +97,24 @@ def current_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = (changes.filter("placed").groupBy(F.col("__table").alias("table_name"), F.col("id").alias("row_id")).agg(newest))
     return (rows.filter(F.upper("c.__action") != "DELETE")
             .select("table_name", "row_id", *(F.col(f"c.{f}").alias(f) for f in fields), "c.changed_at"))
+
+
+def row_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of the database rows, valid from its change until before the next one (null for the present).
+
+    Changes take their place by their own time, whenever they arrive. Of several at the
+    same millisecond the one with the largest offset counts. Deletes end a version and
+    start none. Change records that name no table, row, action or time are written apart.
+    """
+    changes = row_changes(journey_messages(spark, tables_dir))
+    stray = changes.filter(~F.col("placed")).select(*RECORD_KEY, "message").distinct()
+    write_rejects(stray, f"{new_run_dir(spark, 'row_history')}/rejects")
+    fields, row = ("user_id", "post_id", "create_at", "status"), ["table_name", "row_id"]
+    newest = F.max(F.struct("offset", "partition", "topic", "__action", *fields)).alias("c")
+    versions = checkpointed(changes.filter("placed").groupBy(
+        F.col("__table").alias("table_name"), F.col("id").alias("row_id"), F.col("changed_at").alias("valid_from")).agg(newest))
+    # With negated times, the last change before a version is the next one after it.
+    rows = versions.filter(F.upper("c.__action") != "DELETE").withColumn("t", -F.col("valid_from") - 1)
+    changed = versions.select(*row, (-F.col("valid_from")).alias("t"), F.lit("").alias("mark"))
+    return last_at_or_before(rows, changed, row, "mark", bucket=DAY_MILLIS).select(
+        *row, "valid_from", (-F.col("match_t")).alias("valid_to"), *(F.col(f"c.{f}").alias(f) for f in fields))
