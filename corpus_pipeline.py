@@ -31,10 +31,16 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds already; documents of which nothing is left go."""
+    """Cut passages that an earlier document holds already; documents of which nothing is left go.
+
+    Of rows that share an id, one stays.
+    """
     cut = remove_repeats(docs, keep_spacing=True).select("doc_id", "n_removed", F.col("kept").alias("text_left"))
-    joined = docs.drop("text", "n_chars").dropDuplicates(["doc_id"]).join(cut, "doc_id").filter("n_removed = 0 OR trim(text_left) <> ''")
-    return joined.withColumn("text", F.col("text_left")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    held = docs.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), F.struct(*(F.col(f"`{c}`") for c in rest)).alias("rest"))
+    joined = held.join(cut, F.col("id").eqNullSafe(F.col("doc_id"))).filter("n_removed = 0 OR trim(text_left) <> ''")
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text_left"), "n_chars": F.length("text_left").cast("long")}
+    return joined.select(*(new[c] if c in new else F.col("rest").getField(c) for c in docs.columns)).toDF(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

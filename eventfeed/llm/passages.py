@@ -31,6 +31,8 @@ WINDOW, RUN = 20, 5
 BLOCK, BASE = 10, 64
 #: Text of a shard; its automaton can take some twenty times that in memory.
 SHARD_BYTES = 4 << 20
+#: Stands for a null key.
+NO_KEY = -(1 << 63)
 _word = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -209,15 +211,16 @@ def remove_repeats(docs: DataFrame, keep_spacing: bool = False, key: str = "doc_
     document with a smaller key, or before in the same one. ``kept`` holds the words
     that stay, joined by single spaces or, with ``keep_spacing``, as they stood.
     Null texts are empty; texts of fewer than 20 words stay whole. Rows that repeat
-    a key and its text don't count as earlier than each other.
+    a key and its text don't count as earlier than each other, and a null key is
+    smaller than all others. Each text is one task's work, however long it is.
     """
-    rows = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(1 + size // SHARD_BYTES)))
     windows = _recurring_windows(rows).select("shard", "doc_id", F.lit(None).cast("string").alias("text"), "start", "first")
     parts = rows.select("shard", "doc_id", "text", F.lit(None).cast("long").alias("start"), F.lit(None).cast("boolean").alias("first"))
     done = map_groups(parts.unionByName(windows), "shard", lambda t: _stream_shard(t, keep_spacing), "doc_id long, n_words long, n_removed long, kept string")
-    return done.withColumnRenamed("doc_id", key)
+    return done.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_KEY))).withColumnRenamed("doc_id", key)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
