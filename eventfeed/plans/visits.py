@@ -6,6 +6,7 @@ pause than ``gap`` seconds between them.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from eventfeed.functions.params import MISSING
 from eventfeed.functions.times import CALENDAR_SECONDS, counting_seconds
 from eventfeed.operators.events import app_events
 from eventfeed.plans.feed import feed_from_messages
-from eventfeed.plans.journeys import PAIR, journey_messages
+from eventfeed.plans.journeys import PAIR, journey_messages, session_funnel
 from eventfeed.plans.metrics import is_apply, is_click, usable
 from eventfeed.plans.sessions import DEFAULT_GAP, sessionize
 from eventfeed.sources.archive import RECORD_KEY, distinct_records
@@ -103,3 +104,45 @@ def click_to_apply_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     before = stay.groupBy("day").agg(F.product("stay").alias("stay")).select("day", F.coalesce(F.product("stay").over(earlier), F.lit(1.0)).alias("before"))
     return stay.join(F.broadcast(before), "day").select(
         "seconds", "at_risk", "applied", (F.product("stay").over(Window.partitionBy("day").orderBy("seconds")) * F.col("before")).alias("not_applied"))
+
+
+def page_removal_effects(spark: SparkSession, tables_dir: str, gap: int = DEFAULT_GAP) -> DataFrame:
+    """What share of the visits that lead to an apply would be lost without each page.
+
+    Visits are read as a Markov chain over pages, from a start to an apply or to leaving.
+    ``removal_effect`` compares the chance of an apply with that when all who reach the page
+    leave instead; ``credit`` shares out the effects so that they add up to 1. Spark counts the steps
+    from page to page; only that table, whose size depends on the number of pages, is solved in one place.
+    """
+    outcomes = session_funnel(spark, tables_dir, gap).select("uuid", "session_start", "converted")
+    visits = checkpointed(visit_pages(spark, tables_dir, gap).join(outcomes, ["uuid", "session_start"]).select("pages", "converted"))
+    # Pages get a mark, so that none can be taken for the start or an end.
+    end = F.when(F.col("converted"), "applied").otherwise("left")
+    states = visits.select(F.concat(F.array(F.lit("start")), F.transform("pages", lambda page: F.concat(F.lit("page "), page)), F.array(end)).alias("states"))
+    steps = F.explode(F.arrays_zip(F.expr("slice(states, 1, size(states) - 1)").alias("source"), F.expr("slice(states, 2, size(states) - 1)").alias("target")))
+    counts = states.select(steps.alias("step")).groupBy("step.source", "step.target").agg(F.count(F.lit(1)).alias("n")).collect()
+    effects = _removal_effects({(r.source, r.target): r.n for r in counts})
+    schema = "page string, removal_effect double, credit double"
+    total = sum(effects.values())
+    rows = [(state.removeprefix("page "), round(effect, 6), round(effect / total, 6)) for state, effect in effects.items()]
+    sessions = visits.select(F.explode(F.array_distinct("pages")).alias("page")).groupBy("page").agg(F.count(F.lit(1)).alias("sessions"))
+    return sessions.join(F.broadcast(spark.createDataFrame(rows, schema)), "page").select("page", "sessions", "removal_effect", "credit")
+
+
+def _removal_effects(steps: dict[tuple[str, str], int]) -> dict[str, float]:
+    """For each page the share of the way from start to apply that leads through it; empty if none leads there."""
+    states = {state: i for i, state in enumerate(sorted({source for source, _ in steps}))}
+    onward, applied = np.zeros((len(states), len(states))), np.zeros(len(states))
+    for (source, target), n in steps.items():
+        if target in states:
+            onward[states[source], states[target]] = n
+        elif target == "applied":
+            applied[states[source]] = n
+    total = np.zeros(len(states))
+    np.add.at(total, [states[source] for source, _ in steps], [*steps.values()])
+    if not applied.any():
+        return {}
+    passes = np.linalg.inv(np.eye(len(states)) - onward / total[:, None])  # how often each state is expected from another
+    reach, start = passes @ (applied / total), states.pop("start")
+    # Those who ever come to a page, times their chance of an apply from there.
+    return {page: float(passes[start, i] / passes[i, i] * reach[i] / reach[start]) for page, i in states.items()}

@@ -155,3 +155,44 @@ def test_page_audiences(spark, tables):
         exact = len(users[a] & users[b]), len(users[a] - users[b]), len(users[b] - users[a])
         slack = max(1, 0.05 * len(users[a] | users[b]))
         assert a.encode() < b.encode() and all(abs(e - x) <= slack for e, x in zip(estimates, exact))
+
+
+def test_page_removal_effects(spark, tables):
+    outcomes = {(r.uuid, r.session_start): r.converted for r in journeys.session_funnel(spark, tables).collect()}
+    paths = [(["start", *(page for _, page in part)], outcomes[uuid, part[0][0]]) for uuid, part in _visits(spark, tables)]
+    steps = collections.defaultdict(collections.Counter)
+    for path, converted in paths:
+        for a, b in itertools.pairwise([*path, converted]):
+            steps[a][b] += 1
+
+    def reach(removed=None):
+        chance = dict.fromkeys(steps, 0.0) | {True: 1.0, False: 0.0}
+        for _ in range(2_000):
+            chance |= {a: 0.0 if a == removed else sum(n * chance[b] for b, n in after.items()) / after.total() for a, after in steps.items()}
+        return chance["start"]
+
+    pages = [page for page in steps if page != "start"]
+    lost = {page: 1 - reach(page) / reach() for page in pages}
+    want = {page.decode(): (sum(page in path for path, _ in paths), pytest.approx(lost[page], abs=1e-6), pytest.approx(lost[page] / sum(lost.values()), abs=1e-6))
+            for page in pages}
+    assert {r.page: tuple(r)[1:] for r in visits.page_removal_effects(spark, tables).collect()} == want
+
+
+def test_message_field_history(spark, tables):
+    want = {}
+    for r in distinct_records(tables):
+        found = profiles.message_fields(r["message"] or "")
+        for field in found[1] if found else ():
+            kind, path = field.split(" ", 1)
+            n, first, last = want.get((r["topic"], found[0], path, kind), (0, r["timestamp"], r["timestamp"]))
+            want[r["topic"], found[0], path, kind] = n + 1, min(first, r["timestamp"]), max(last, r["timestamp"])
+    rows = profiles.message_field_history(spark, tables).collect()
+    naive = {key: (n, *(t.replace(tzinfo=None) for t in times)) for key, (n, *times) in want.items()}
+    assert len(rows) == len(want) and {tuple(r)[:4]: tuple(r)[4:] for r in rows} == naive
+
+
+def test_message_fields():
+    text = '{"a":{"b":[1,{"c":null}],"b ":true},"a.b":"x","__table":"t","n":[[2.5]],"n":[[]],"big":' + "9" * 5_000 + "}"
+    assert profiles.message_fields(text) == ("t", sorted([
+        "object a", "array a.b", "number a.b[]", "object a.b[]", "null a.b[].c", "boolean a.b ", "string a.b", "string __table", "array n", "array n[]", "number big"]))
+    assert [profiles.message_fields(t) for t in ("[1]", '{"a":NaN}', "{", "", '{"a":1} x', "[" * 100_000)] == [None] * 6
