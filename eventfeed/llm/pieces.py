@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfeed.llm.words import map_batches
+from eventfeed.llm.words import kept_for, map_batches
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -147,15 +147,12 @@ class PieceEncoder:
         return self.library.decode(ids) if ids else ""
 
 
-_encoders: dict[int, PieceEncoder] = {}
-
-
 def _encoder(model: bytes) -> PieceEncoder:
     """One encoder for each model and Python worker, as its tables take a while to build."""
-    key = hash(model)
-    if key not in _encoders:
-        _encoders[key] = PieceEncoder(model)
-    return _encoders[key]
+    encoders, key = kept_for(__name__), hash(model)
+    if key not in encoders:
+        encoders[key] = PieceEncoder(model)
+    return encoders[key]
 
 
 def encode_documents(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:

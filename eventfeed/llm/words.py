@@ -7,6 +7,7 @@ that is what ``bytes.split()`` cuts, so texts are read as bytes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -80,17 +81,40 @@ def scrambled(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+#: What a Python worker keeps for its next task, by the module that needs it.
+_kept: dict[str, dict] = {}
+
+
+def kept_for(module: str) -> dict:
+    return _kept.setdefault(module, {})
+
+
+def forget_others(module: str) -> None:
+    """Drop what tasks of other modules have left in this worker."""
+    for other in [m for m in _kept if m != module]:
+        del _kept[other]
+
+
+def give_memory_back() -> None:
+    """Return freed memory to the system, as the worker lives on for other tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str) -> DataFrame:
     """``df`` through ``task``, which gets batches of some rows and yields a dict of columns for each piece of output."""
     names = [field.strip().split()[0] for field in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_others(task.__module__)
         types = None
         parts = (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE))
         for columns in task(parts):
             types = types or _arrow_types(schema)
             yield pa.RecordBatch.from_arrays([pa.array(columns[n], type=t) for n, t in zip(names, types)], names=names)
-        pa.default_memory_pool().release_unused()  # the worker lives on, for other tasks
+        give_memory_back()
 
     return df.mapInArrow(run, schema)
 
