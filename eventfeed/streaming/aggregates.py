@@ -14,23 +14,24 @@ from pyspark.sql.types import LongType, StructField, StructType
 from eventfeed.functions.times import calendar_seconds
 from eventfeed.operators.events import FEED_COLUMNS, feed_events
 from eventfeed.plans.metrics import is_apply, is_click, usable
-from eventfeed.sources.archive import messages, table_path
-from eventfeed.sources.files import TEXT_SCHEMA, read_landed_lines, text_messages, write_lines_by_path
+from eventfeed.sources.archive import RECORD_KEY, messages, table_path
+from eventfeed.sources.files import TEXT_SCHEMA, text_messages
 from eventfeed.sources.streams import archive_stream
-from eventfeed.streaming.feed import feed_stream_rows
 from eventfeed.streaming.workspace import new_run_dir
 
 WINDOW_SECONDS = 600
 
 
-def _feed_stream(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
-    rows = feed_stream_rows(archive_stream(spark, table_path(tables_dir, "topic_records")), tz)
-    return rows.filter(F.col("click_or_apply").isNotNull())
+def record_events(records: DataFrame, tz: str = "UTC") -> DataFrame:
+    """The feed of a record stream with record ids and broker times, copies of a record dropped.
+
+    The state holds the ids of the records that gave an event, and none of the others.
+    """
+    return feed_events(messages(records), tz).dropDuplicates([*RECORD_KEY, "click_or_apply"])
 
 
-def _event_time(feed: DataFrame) -> DataFrame:
-    seconds = calendar_seconds(F.col("time"))
-    return feed.withColumn("event_time", F.timestamp_seconds(seconds)).filter(F.col("event_time").isNotNull())
+def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_events(archive_stream(spark, table_path(tables_dir, "topic_records")))
 
 
 def _write_version(table: str, version: int, rows: DataFrame) -> None:
@@ -46,19 +47,27 @@ def _read_versions(spark: SparkSession, table: str, schema: StructType) -> DataF
     return spark.read.schema(StructType([*schema.fields, StructField("v", LongType())])).parquet(table)
 
 
-def windowed_counts_stream(spark: SparkSession, tables_dir: str, watermark: str = "1 hour") -> DataFrame:
-    """Clicks and applies per ten-minute event-time window, late events dropped.
+def windowed_counts(records: DataFrame, watermark: str = "1 hour", ahead: str = "10 minutes") -> DataFrame:
+    """Clicks and applies per ten-minute event-time window of a record stream, late events dropped.
+
+    Event times come from devices, and one clock set to tomorrow would move the
+    watermark past all that today still brings. Events dated more than ``ahead``
+    after the broker received them are therefore left out.
+    """
+    events = record_events(records).withColumn("event_time", F.timestamp_seconds(calendar_seconds(F.col("time"))))
+    believed = events.filter(F.col("event_time") <= F.col("timestamp") + F.expr(f"INTERVAL {ahead}"))
+    counts = believed.withWatermark("event_time", watermark).groupBy(
+        F.window("event_time", f"{WINDOW_SECONDS} seconds"), "click_or_apply").agg(F.count(F.lit(1)).alias("events"))
+    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "click_or_apply", "events")
+
+
+def windowed_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per ten-minute window and kind, appended to a Parquet sink once the watermark passes a window's end.
 
-    Windows are appended to a Parquet sink once the watermark passes their end,
-    so each window is written once with its final count and the state stays
-    bounded by the watermark delay.
+    Each window is written once, and the counting state stays bounded by the watermark delay.
     """
     run = new_run_dir(spark, "windowed_counts_stream")
-    events = _event_time(_feed_stream(spark, tables_dir)).withWatermark("event_time", watermark)
-    counts = events.groupBy(F.window("event_time", f"{WINDOW_SECONDS} seconds"), "click_or_apply").agg(
-        F.count(F.lit(1)).alias("events"))
-    out = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                        "click_or_apply", "events")
+    out = windowed_counts(archive_stream(spark, table_path(tables_dir, "topic_records")))
     (out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{run}/checkpoint")
      .trigger(availableNow=True).start(f"{run}/sink").awaitTermination())
     return spark.read.schema(out.schema).parquet(f"{run}/sink")
@@ -135,24 +144,3 @@ def landed_file_feed(spark: SparkSession, folder: str, sink: str, checkpoint: st
     feed = feed_events(text_messages(text), tz).select(*FEED_COLUMNS)
     (feed.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start(sink).awaitTermination())
-
-
-def feed_file_stream(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
-    """Landed files streamed into a Parquet sink: a first run, an idle rerun, and a copied file.
-
-    The lines table is written out as one text file per original path. The
-    third run sees only the copy of one file under a new name, and appends just
-    its rows.
-    """
-    run = new_run_dir(spark, "feed_file_stream")
-    folder, sink, checkpoint = f"{run}/landing", f"{run}/sink", f"{run}/checkpoint"
-    lines = read_landed_lines(spark, tables_dir).dropDuplicates(["path", "line_no"])
-    write_lines_by_path(lines, folder)
-    landed_file_feed(spark, folder, sink, checkpoint, tz)
-    landed_file_feed(spark, folder, sink, checkpoint, tz)
-    first_path = lines.agg(F.min("path")).first()[0]
-    if first_path is not None:
-        copy = lines.filter(F.col("path") == first_path).withColumn("path", F.concat(F.col("path"), F.lit(".1")))
-        write_lines_by_path(copy, f"{folder}/copies")
-        landed_file_feed(spark, folder, sink, checkpoint, tz)
-    return spark.read.schema("uuid string, user_id string, post_id string, click_or_apply string, time string").parquet(sink)

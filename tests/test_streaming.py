@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import collections
 
+import pytest
 from conftest import bag
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventfeed.functions.times import counting_seconds
 from eventfeed.plans import feed as batch
 from eventfeed.plans import metrics
-from eventfeed.sources.streams import exact_glob, kafka_options, starting_offsets_json
+from eventfeed.sources.files import read_landed_lines, write_lines_by_path
+from eventfeed.sources.streams import archive_stream, exact_glob, kafka_options, starting_offsets_json
 from eventfeed.streaming import aggregates, feed
 from eventfeed.streaming.workspace import new_run_dir
 
@@ -27,16 +30,38 @@ def test_feed_stream_equals_batch_and_logs_offsets(spark, tables):
 
 
 def test_restart_keeps_every_event_once(spark, small_tables):
-    got = feed.feed_restart(spark, small_tables, files=4)
-    assert bag(got.collect()) == bag(batch.behavior_feed(spark, small_tables).collect())
-
-
-def test_file_stream_runs(spark, small_tables):
-    got = bag(aggregates.feed_file_stream(spark, small_tables).collect())
-    base = bag(batch.feed_from_files(spark, small_tables).collect())
-    extra = got - base
-    assert not base - got
-    assert sum(extra.values()) <= sum(base.values())
+    run = new_run_dir(spark, "test_restart")
+    records = spark.read.parquet(f"{small_tables}/topic_records.parquet")
+    records.repartitionByRange(4, "topic", "partition", "offset").write.parquet(f"{run}/input")
+    writer = feed.FeedBatchWriter(sink_path=f"{run}/sink")
+
+    def fail_later(batch, batch_id):
+        if batch_id == 2:
+            raise OSError("made-up failure of the third batch")
+        writer(batch, batch_id)
+
+    for handler in (fail_later, writer, writer):
+        query = feed.start_feed_stream(archive_stream(spark, f"{run}/input", 1), f"{run}/checkpoint", handler)
+        if handler is fail_later:
+            with pytest.raises(StreamingQueryException):
+                query.awaitTermination()
+        else:
+            query.awaitTermination()
+    assert writer.batches == [0, 1, 2, 3]
+    assert bag(feed.read_feed_sink(spark, f"{run}/sink").collect()) == bag(batch.behavior_feed(spark, small_tables).collect())
+
+
+def test_landed_files_are_read_once(spark, small_tables):
+    run = new_run_dir(spark, "test_landed")
+    lines = read_landed_lines(spark, small_tables).distinct()
+    some = lines.join(lines.select("path").distinct().orderBy("path").limit(5), "path")
+    write_lines_by_path(some, f"{run}/landing/a")
+    want = bag(batch.feed_from_folder(spark, f"{run}/landing/a").collect())
+    for copies in (1, 1, 2):
+        if copies == 2:
+            write_lines_by_path(some, f"{run}/landing/b")
+        aggregates.landed_file_feed(spark, f"{run}/landing", f"{run}/sink", f"{run}/checkpoint")
+        assert bag(spark.read.parquet(f"{run}/sink").collect()) == collections.Counter({k: n * copies for k, n in want.items()})
 
 
 def test_stateful_streams_equal_batch(spark, tables):
@@ -55,6 +80,25 @@ def test_watermarked_windows_never_exceed_complete_counts(spark, small_tables):
         assert r.events <= complete[(r.window_start, r.click_or_apply)]
 
 
+def test_fast_clocks_do_not_close_windows(spark):
+    # Made-up applies: the first file holds one from a clock that is a day ahead.
+    run = new_run_dir(spark, "test_fast_clocks")
+    noon = 1_700_000_400
+    files = [[(noon, noon), (noon + 1, noon + 86_400)], [(noon + 60, noon + 60)], [(noon + 7_200, noon + 7_200)], [(noon + 7_260, noon + 7_260)]]
+    for number, rows in enumerate(files):
+        values = [("t", 0, 10 * number + i, at, f'{{"__action": "INSERT", "user_id": "u", "post_id": "p", "create_at": "{says}"}}')
+                  for i, (at, says) in enumerate(rows)]
+        table = spark.createDataFrame(values, "topic string, partition int, offset long, at long, value string")
+        (table.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary"), "topic", "partition", "offset",
+                      F.timestamp_seconds("at").alias("timestamp"), F.lit(0).alias("timestamp_type"))
+         .coalesce(1).write.mode("append").parquet(f"{run}/input"))
+    out = aggregates.windowed_counts(archive_stream(spark, f"{run}/input", 1))
+    (out.writeStream.format("parquet").option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True)
+     .start(f"{run}/sink").awaitTermination())
+    got = {r.window_start.timestamp(): r.events for r in spark.read.parquet(f"{run}/sink").collect()}
+    assert got == {noon - noon % 600: 2}
+
+
 def test_kafka_option_builders():
     opts = kafka_options("b:9092", ["mobile_requests", "db_changes"],
                          starting_offsets_json([("db_changes", 0, 5), ("mobile_requests", 3, 7)]), min_partitions=64)
