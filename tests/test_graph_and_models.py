@@ -87,6 +87,14 @@ def test_chain_in_random_order_is_one_component(spark):
     assert got == {**{n: "n0000" for n in names}, "x": "x", "y": "x", "z": "z"}
 
 
+def test_component_rounds_keep_size_estimates_small(spark):
+    # A made-up chain in random order, which takes several rounds.
+    names = list(range(300))
+    random.Random(2).shuffle(names)
+    found = graph.connected_components(spark.createDataFrame([*zip(names, names[1:])], "src long, dst long"))
+    assert len(str(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 600
+
+
 def test_post_rank_matches_dense_solution(spark, small_tables):
     w = collections.Counter()
     for u, user, post, kind, t in _feed(small_tables):
