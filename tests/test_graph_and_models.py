@@ -138,6 +138,20 @@ def test_cooccurrence_heavy_split_is_exact(spark):
         assert got == _cooc_expected(sets, min_users), min_users
 
 
+def test_cooccurrence_of_heavy_users_counts_no_pairs_one_by_one(spark, monkeypatch):
+    # Made-up clicks of users who share many posts; small blocks, so that sets of posts are cut.
+    monkeypatch.setattr(recommend, "POSTS_PER_BLOCK", 3)
+    rng = random.Random(5)
+    sets = {f"u{i}": set(rng.sample([f"p{j:02d}" for j in range(40)], 25 if i < 5 else 4)) for i in range(12)}
+    df = spark.createDataFrame([(u, p) for u, s in sets.items() for p in s], "user_id string, post_id string")
+    for min_users in (1, 2, 3):
+        found = recommend.cooccurrence(df, min_users, 5)
+        assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+        rows = found.collect()
+        assert len(rows) == len({(r.post_a, r.post_b) for r in rows})
+        assert {(r.post_a, r.post_b): r.users for r in rows} == _cooc_expected(sets, min_users), min_users
+
+
 def test_post_cooccurrence_table(spark, small_tables):
     sets = collections.defaultdict(set)
     for u, user, post, kind, t in _feed(small_tables):
