@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfeed.llm.words import map_batches
+from eventfeed.operators.joins import broadcast_if_small
 from eventfeed.streaming.workspace import checkpointed
 
 ORDER = 4
-#: About the most trusted documents of a language that train its model.
-MODEL_SAMPLE = 4_000
 #: The most n-grams that are sent to every executor at a time; larger models are split.
 MAX_NGRAMS = 8_000_000
 #: A document passes if its perplexity is at most this factor times that quantile of trusted text in its language.
@@ -47,14 +46,14 @@ def _ngrams(units: np.ndarray, n: int) -> np.ndarray:
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, lang, trains``: the documents whose labels all call them good, and whether they train the model.
 
-    Those that train are picked by a hash in each language: half of them, or about
-    ``MODEL_SAMPLE`` if that is less. With two or more, some are on either side.
+    A hash of the id deals them: about half of a language train, and all others set
+    its threshold. With two or more, some are on either side.
     """
     good = labels.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("quality = 1").select("doc_id")
     trusted = checkpointed(docs.select("doc_id", "lang").filter("lang IS NOT NULL").join(good, "doc_id").distinct().withColumn(
         "place", F.shiftrightunsigned(F.xxhash64("doc_id"), 11) * 2.0**-53))
-    sizes = trusted.groupBy("lang").agg(F.count("doc_id").alias("n"), F.min("place").alias("first"), F.max("place").alias("last"))
-    trains = (F.col("place") == F.col("first")) | (F.col("place") < F.least(F.lit(0.5), MODEL_SAMPLE / F.col("n"))) & (F.col("place") < F.col("last"))
+    sizes = trusted.groupBy("lang").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    trains = (F.col("place") == F.col("first")) | (F.col("place") < 0.5) & (F.col("place") < F.col("last"))
     return trusted.join(F.broadcast(sizes), "lang").select("doc_id", "lang", trains.alias("trains"))
 
 
@@ -242,15 +241,15 @@ def _met_part(docs: DataFrame, changes: DataFrame, each: float) -> DataFrame:
 def judge_quality(docs: DataFrame, labels: DataFrame, most: int = MAX_NGRAMS) -> DataFrame:
     """``doc_id, lang, perplexity, threshold, kept`` for every row of ``docs`` (``doc_id, lang, text``).
 
-    A bounded sample of each language's trusted documents trains the model, and all
-    others set its threshold. Documents that can't be judged (no text, or fewer than
+    Half of each language's trusted documents train the model, and all others set
+    its threshold. Documents that can't be judged (no text, or fewer than
     two trusted documents in their language) stay, with a null perplexity or threshold.
     Rows that repeat an id are judged one by one. A language with more than ``most``
     n-grams is scored with one part of its model after the other.
     """
     trusted = checkpointed(trusted_documents(docs, labels))
-    sample = F.broadcast(trusted.filter("trains").select("doc_id", "lang"))
-    table = checkpointed(kneser_ney(checkpointed(count_ngrams(docs.select("doc_id", "lang", "text").join(sample, ["doc_id", "lang"])))))
+    training = broadcast_if_small(trusted.filter("trains").select("doc_id", "lang"))
+    table = checkpointed(kneser_ney(checkpointed(count_ngrams(docs.select("doc_id", "lang", "text").join(training, ["doc_id", "lang"])))))
     sizes = {r["lang"]: r["count"] for r in table.groupBy("lang").count().collect()}
     scored = [perplexities(docs.filter(F.col("lang").isNull() | ~F.col("lang").isin([*sizes])), {})]
     for model in gather_models(table, {lang: n for lang, n in sizes.items() if n <= most}, most):

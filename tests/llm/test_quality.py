@@ -68,3 +68,11 @@ def test_perplexities_equal_plain_python(spark):
         got = sorted(((r.doc_id, r.perplexity) for r in quality.judge_quality(docs, labels, most).collect()), key=key)
         assert [i for i, _ in got] == [i for i, _ in want]
         assert [p for _, p in got] == [p if p is None else pytest.approx(p) for _, p in want]
+
+
+def test_all_trusted_documents_train_or_set_the_threshold(spark):
+    # Made-up ids of one language, in which all documents are good.
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'xx' AS lang")
+    dealt = quality.trusted_documents(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    trains = dealt.filter("trains").count()
+    assert dealt.count() == 20_000 and 9_000 < trains < 11_000
