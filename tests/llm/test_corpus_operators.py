@@ -234,6 +234,17 @@ def test_rare_words_are_contexts(spark, seed):
     assert got[105] > got[110] + 3
 
 
+def test_branches_of_frequent_words_are_spread_over_groups(spark):
+    # Made-up text with a few very frequent words, split into groups far smaller than their branches.
+    random_ = random.Random(7)
+    frequent = [f"{a} {b}" for a in "xyz" for b in "uvw"]
+    rows = {i: " ".join(random_.choices(frequent[:3] + [frequent[i % 9]] * 3 + VOCABULARY[:9], k=60)) for i in range(80)}
+    table = spark.createDataFrame([*rows.items()], "doc_id long, text string").repartition(3)
+    words = {i: [*t.split(), "</s>"] for i, t in rows.items()}
+    got = {r.doc_id: r.score for r in language_model.score_documents(table, "doc_id % 5 = 0", group_tokens=300).collect()}
+    assert got == pytest.approx(_tree_scores([t for i, t in words.items() if i % 5], words))
+
+
 def test_phrases_are_learned_in_large_corpora(spark):
     # Made-up text: a phrase that occurs three times among five million words.
     filler = spark.range(1_000, 2_250).select(F.col("id").alias("doc_id"), F.expr("repeat('filler ', 4000)").alias("text"))
