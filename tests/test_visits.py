@@ -196,3 +196,9 @@ def test_message_fields():
     assert profiles.message_fields(text) == ("t", sorted([
         "object a", "array a.b", "number a.b[]", "object a.b[]", "null a.b[].c", "boolean a.b ", "string a.b", "string __table", "array n", "array n[]", "number big"]))
     assert [profiles.message_fields(t) for t in ("[1]", '{"a":NaN}', "{", "", '{"a":1} x', "[" * 100_000)] == [None] * 6
+
+
+def test_records_meet_without_their_fields(spark, small_tables, capsys):
+    profiles.message_field_history(spark, small_tables).explain()
+    grouped = [line for line in capsys.readouterr().out.splitlines() if "keys=[" in line and "offset" in line]
+    assert grouped and not any("fields" in line for line in grouped)
