@@ -48,3 +48,8 @@ def test_positions_are_broadcast(spark, small_tables):
 def test_routing_filter_runs_before_parsing(spark, small_tables):
     plan = _plan(messages.app_log_messages(spark, small_tables))
     assert "Contains" in plan and "from_json" not in plan
+
+
+def test_each_message_is_parsed_once(spark, small_tables):
+    for job in (messages.nested_param_table, messages.change_row_table, messages.app_event_table):
+        assert _plan(job(spark, small_tables)).count("from_json(") == 1
