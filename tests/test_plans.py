@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventfeed.plans import archive, feed, messages
+from eventfeed.plans import archive, feed, messages, profiles
 
 
 def _plan(df) -> str:
@@ -53,3 +53,7 @@ def test_routing_filter_runs_before_parsing(spark, small_tables):
 def test_each_message_is_parsed_once(spark, small_tables):
     for job in (messages.nested_param_table, messages.change_row_table, messages.app_event_table):
         assert _plan(job(spark, small_tables)).count("from_json(") == 1
+
+
+def test_request_bodies_are_split_once(spark, small_tables):
+    assert _plan(profiles.parameter_key_profile(spark, small_tables)).count("split(") == 1
