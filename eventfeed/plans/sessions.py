@@ -21,6 +21,7 @@ from eventfeed.functions.params import MISSING
 from eventfeed.functions.times import counting_seconds
 from eventfeed.plans.feed import behavior_feed
 from eventfeed.plans.metrics import is_click, usable
+from eventfeed.streaming.workspace import stored
 
 DEFAULT_GAP = 1800
 DEFAULT_BUCKET = 3600
@@ -67,7 +68,8 @@ def device_sessions(spark: SparkSession, tables_dir: str, gap: int = DEFAULT_GAP
     clicks = (feed.filter(is_click() & usable("uuid"))
               .select("uuid", counting_seconds(F.col("time")).alias("t"), "post_id")
               .filter(F.col("t").isNotNull()))
-    per_post = clicks.groupBy("uuid", "t", "post_id").agg(F.count(F.lit(1)).alias("_n"))
+    # Stored, since sessions read it three times: the archive is parsed only once.
+    per_post = stored(clicks.groupBy("uuid", "t", "post_id").agg(F.count(F.lit(1)).alias("_n")))
     sessions = sessionize(per_post, "uuid", gap, bucket)
     return sessions.groupBy("uuid", "session_start").agg(
         F.max("t").alias("session_end"),

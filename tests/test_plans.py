@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventfeed.plans import archive, feed, messages, profiles
+from eventfeed.plans import archive, feed, messages, profiles, sessions
 
 
 def _plan(df) -> str:
@@ -57,3 +57,7 @@ def test_each_message_is_parsed_once(spark, small_tables):
 
 def test_request_bodies_are_split_once(spark, small_tables):
     assert _plan(profiles.parameter_key_profile(spark, small_tables)).count("split(") == 1
+
+
+def test_sessions_dont_parse_the_archive_again(spark, small_tables):
+    assert "from_json" not in _plan(sessions.device_sessions(spark, small_tables))
