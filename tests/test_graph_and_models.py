@@ -191,3 +191,15 @@ def test_apply_propensity_beats_chance_on_held_out_users(spark, small_tables):
     assert auc > 0.7
     scored = recommend.apply_propensity_model(spark, small_tables)
     assert scored.filter((F.col("apply_probability") < 0) | (F.col("apply_probability") > 1)).count() == 0
+
+
+def test_rank_needs_few_rounds(spark):
+    pairs = [(i, i + 1, 1.0 + i % 3) for i in range(12)]
+    links = {}
+    for a, b, w in pairs:
+        links.setdefault(a, {})[b] = links.setdefault(b, {})[a] = w
+    want = {v: 1 / 13 for v in links}
+    for _ in range(200):
+        want = {v: 0.15 / 13 + 0.85 * sum(want[x] * w / sum(links[x].values()) for x, w in links[v].items()) for v in links}
+    got = dict(map(tuple, graph.weighted_pagerank(spark.createDataFrame(pairs, "src int, dst int, w double"), max_iter=40).collect()))
+    assert got.keys() == want.keys() and np.allclose([got[v] for v in want], list(want.values()), rtol=1e-5, atol=0)
