@@ -12,6 +12,7 @@ import numpy as np
 from conftest import bag, distinct_records
 from pyspark.sql import functions as F
 
+from eventfeed.operators import best_items
 from eventfeed.plans import graph, recommend, sessions
 
 
@@ -185,6 +186,22 @@ def test_als_recommends_ten_unseen(spark, small_tables):
     assert set(per_user) <= set(seen)
 
 
+def test_best_unseen_items_equal_scoring_every_pair(spark, monkeypatch):
+    for name, size in (("USERS_PER_GROUP", 40), ("ITEMS_PER_GROUP", 150), ("USERS_PER_BATCH", 16), ("ITEMS_PER_CLUSTER", 8)):
+        monkeypatch.setattr(best_items, name, size)
+    rng = np.random.default_rng(5)
+    users, items = (rng.normal(size=(n, 4)).astype(np.float32) for n in (90, 400))
+    seen = {(u, i) for u in range(60) for i in rng.choice(400, 5, replace=False).tolist()} | {(0, i) for i in range(394)}
+    users_df, items_df = (spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(m)], "id int, features array<float>") for m in (users, items))
+    found = best_items.best_unseen_items(users_df, items_df, spark.createDataFrame(sorted(seen), "user int, item int"), 7)
+    got = {(r.user, r["rank"]): r.item for r in found.collect()}
+    scores = users @ items.T
+    for u, i in seen:
+        scores[u, i] = -np.inf
+    order = np.argsort(-scores, axis=1)
+    assert got == {(u, rank + 1): order[u, rank] for u in range(90) for rank in range(7) if scores[u, order[u, rank]] > -np.inf}
+
+
 def test_apply_propensity_beats_chance_on_held_out_users(spark, small_tables):
     examples = recommend.click_apply_examples(spark, small_tables)
     _model, auc = recommend.fit_apply_propensity(examples)
