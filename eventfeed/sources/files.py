@@ -17,6 +17,8 @@ from eventfeed.sources.archive import read_table
 
 LINE_KEY = ("path", "line_no")
 TEXT_SCHEMA = StructType([StructField("value", StringType())])
+#: Most folders directly below one that lines are written to.
+FOLDERS = 64
 
 
 def read_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,13 +60,15 @@ def write_lines_by_path(lines: DataFrame, folder: str) -> None:
     """Write a lines table back out as text, one folder per original path.
 
     Lines of a path go to one task, in line-number order, so each original file
-    becomes one text file under ``folder/path=<escaped path>/``.
+    becomes one text file under ``folder/part=<number>/path=<escaped path>/``. Spark
+    lists the folders directly below ``folder`` in a task each, so there are at most
+    :data:`FOLDERS` of them.
     """
-    (lines.select(*LINE_KEY, "value")
+    (lines.select(F.pmod(F.xxhash64("path"), F.lit(FOLDERS)).alias("part"), *LINE_KEY, "value")
      .repartition("path")
-     .sortWithinPartitions("path", "line_no")
-     .select("path", "value")
+     .sortWithinPartitions("part", "path", "line_no")
+     .select("part", "path", "value")
      .write.mode("errorifexists")
      .option("lineSep", "\n")
-     .partitionBy("path")
+     .partitionBy("part", "path")
      .text(folder))

@@ -39,3 +39,11 @@ def test_positions_written_and_read_back(spark, odd_tables, tmp_path):
 
 def test_kafka_sink_options():
     assert kafka_sink_options("b:9092", "feed") == {"kafka.bootstrap.servers": "b:9092", "topic": "feed"}
+
+
+def test_many_paths_share_few_folders_and_keep_their_lines_in_order(spark, tmp_path):
+    lines = [(f"made/up/{i}.log", n, f"{i} {n}") for i in range(150) for n in (2, 0, 1)]
+    write_lines_by_path(spark.createDataFrame(lines, "path string, line_no long, value string"), f"{tmp_path}/landing")
+    assert len(list((tmp_path / "landing").glob("part=*"))) <= 64
+    files = list((tmp_path / "landing").glob("part=*/path=*/*.txt"))
+    assert sorted(f.read_text() for f in files) == sorted(f"{i} 0\n{i} 1\n{i} 2\n" for i in range(150))
